@@ -50,6 +50,10 @@ def _sort_key(row):
             out.append((0, ""))
         elif isinstance(v, float):
             out.append((1, f"{v:.6e}"))
+        elif isinstance(v, dt.datetime):
+            out.append((2, v.isoformat()))
+        elif isinstance(v, dt.date):
+            out.append((2, dt.datetime.combine(v, dt.time()).isoformat()))
         else:
             out.append((2, repr(v)))
     return out
@@ -69,6 +73,10 @@ def _close(a, b, rel: float, abs_: float) -> bool:
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     if isinstance(a, dt.datetime) and isinstance(b, dt.datetime):
         return a == b
+    if isinstance(a, dt.date) and isinstance(b, dt.date):
+        da = a.date() if isinstance(a, dt.datetime) else a
+        db = b.date() if isinstance(b, dt.datetime) else b
+        return da == db
     if isinstance(a, dt.date) and isinstance(b, dt.date):
         return a == b
     return a == b
