@@ -34,10 +34,11 @@ def house_key_assign(spark: SparkSession, data_dir: str, district: str = default
 def readings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reading table from raw telemetry, partitioned by day (written).
 
-    A rerun replaces the days it writes."""
+    A full load rebuilds the whole table, so a rerun replaces every day
+    instead of appending; later batches merge day by day (readings_upsert)."""
     clean = rd.current_rows_with_versions(read_table(spark, data_dir, "water_readings"))
     path = table_path(spark, "readings_clean")
-    rd.write_clean(clean, path)
+    rd.write_clean(clean, path, replace_all=True)
     return spark.read.parquet(path).select(*rd.CLEAN_COLUMNS, "n_versions")
 
 
