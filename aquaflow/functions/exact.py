@@ -3,9 +3,10 @@
 Readings are doubles, and a sum of doubles depends on the order it is taken
 in, which varies with partitioning.  Near a threshold (a deviation ratio of
 exactly 0.1 is common with readings in litres) that can flip a flag between
-runs.  Readings are therefore summed as decimals with nine places (1e-9 m³,
-far below meter resolution), which is exact and order-independent, and
-ratio tests are done by cross-multiplication instead of division.
+runs.  Readings are therefore summed as whole numbers of 1e-9 m³ (far below
+meter resolution) in 64-bit integers, which is exact, order-independent and
+stays in generated code; ratio tests are done by cross-multiplication
+instead of division.  Integer sums are exact up to about 9.2e9 m³.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Decimal type readings are summed in.
-EXACT_TYPE = "decimal(18,9)"
+#: Units per m³ of the exact representation.
+UNITS = 1_000_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -24,32 +25,26 @@ def _col(c: Column | str) -> Column:
 
 
 def exact(c: Column | str) -> Column:
-    """The reading as an exact decimal with nine places."""
-    return _col(c).cast(EXACT_TYPE)
+    """The reading as a whole number of 1e-9 m³ (bigint)."""
+    return F.rint(_col(c) * F.lit(float(UNITS))).cast("bigint")
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Order-independent sum of readings (nulls skipped), as a decimal."""
+    """Order-independent sum of readings (nulls skipped), in exact units."""
     return F.sum(exact(c))
 
 
 def as_double(c: Column) -> Column:
-    """An exact decimal back as the nearest double."""
-    return c.cast("double")
+    """An exact value back in m³, the nearest double."""
+    return c.cast("double") / F.lit(float(UNITS))
 
 
 def exact_lit(value: float) -> Column:
-    """A threshold as an exact decimal literal."""
-    return F.lit(str(value)).cast(EXACT_TYPE)
-
-
-def _narrow(n: int) -> Column:
-    # A narrow integer decimal keeps products within 38 digits, so Spark does
-    # not round them.
-    return F.lit(n).cast(f"decimal({len(str(abs(n)))},0)")
+    """A threshold in exact units."""
+    return F.lit(int(Fraction(str(value)) * UNITS)).cast("bigint")
 
 
 def share_exceeds(part: Column, whole: Column, limit: float) -> Column:
-    """``part / whole > limit`` decided exactly for decimals, ``whole > 0``."""
+    """``part / whole > limit`` decided exactly in integers, ``whole > 0``."""
     frac = Fraction(str(limit))
-    return part * _narrow(frac.denominator) > whole * _narrow(frac.numerator)
+    return part * F.lit(frac.denominator) > whole * F.lit(frac.numerator)

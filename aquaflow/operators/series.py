@@ -32,11 +32,14 @@ def latest_first_order() -> list:
 def current_meter_rows(readings: DataFrame) -> DataFrame:
     """One row per (meter_id, time_5min): the meter's current reading.
 
-    ``row_number() ... = 1`` lets Spark insert a partial per-key limit before
-    the shuffle, so repeated and superseded rows are dropped map-side.
+    Rows are hash-partitioned on the key first and sorted only after the
+    shuffle.  Left to itself, Spark would add a per-key limit with a full
+    sort before the shuffle, which pays off only when most rows are
+    superseded; here only a few percent are repeats or corrections.
     """
     w = Window.partitionBy(*METER_KEY).orderBy(*latest_first_order())
     return (readings
+            .repartition(*METER_KEY)
             .withColumn("_rank", F.row_number().over(w))
             .filter(F.col("_rank") == 1)
             .drop("_rank"))

@@ -3,8 +3,8 @@ another SQL engine (written for DuckDB) over the raw tables registered as
 views under their table names.
 
 Each constant computes exactly what the job of the same name returns; the
-tests compare the two.  Threshold tests use exact decimal sums with nine
-places and cross-multiplication, as the jobs do.
+tests compare the two.  Threshold tests use exact sums in whole units of
+1e-9 m³ and cross-multiplication, as the jobs do.
 """
 
 # Current row per meter and interval, then the building sum.
@@ -16,8 +16,8 @@ WITH ranked AS (
              water_hot DESC NULLS LAST, id_house DESC) AS rk
   FROM water_readings)
 SELECT id_house, time_5min,
-       CAST(sum(CAST(water_consumption AS DECIMAL(18,9))) AS DOUBLE) AS water_consumption,
-       CAST(sum(CAST(water_hot AS DECIMAL(18,9))) AS DOUBLE) AS water_hot,
+       sum(CAST(round_even(water_consumption * 1e9, 0) AS BIGINT)) / 1e9 AS water_consumption,
+       sum(CAST(round_even(water_hot * 1e9, 0) AS BIGINT)) / 1e9 AS water_hot,
        count(*) AS n_meters
 FROM ranked WHERE rk = 1
 GROUP BY id_house, time_5min
@@ -35,8 +35,8 @@ FROM s
 HOURLY_ROLLUP = f"""
 WITH s AS ({HOUSE_SERIES})
 SELECT id_house, date_trunc('hour', time_5min) AS time_1hour,
-       CAST(sum(CAST(water_consumption AS DECIMAL(18,9))) AS DOUBLE) AS water_cold,
-       CAST(sum(CAST(water_hot AS DECIMAL(18,9))) AS DOUBLE) AS water_hot,
+       sum(CAST(round_even(water_consumption * 1e9, 0) AS BIGINT)) / 1e9 AS water_cold,
+       sum(CAST(round_even(water_hot * 1e9, 0) AS BIGINT)) / 1e9 AS water_hot,
        count(*) AS n_readings
 FROM s GROUP BY id_house, date_trunc('hour', time_5min)
 """
@@ -62,12 +62,12 @@ _FLAGS_ALL = f"""
 WITH s AS ({HOUSE_SERIES}),
 d AS (
   SELECT id_house, time_5min, water_consumption, water_hot,
-         CAST(water_consumption AS DECIMAL(18,9)) AS c, CAST(water_hot AS DECIMAL(18,9)) AS h
+         CAST(round_even(water_consumption * 1e9, 0) AS BIGINT) AS c, CAST(round_even(water_hot * 1e9, 0) AS BIGINT) AS h
   FROM s),
 f5 AS (
   SELECT *,
-    CASE WHEN c > 0.01 THEN CAST(abs(c - h) AS DOUBLE) / water_consumption ELSE 0.0 END AS diffr_prcnt_5min,
-    CASE WHEN c > 0.01 AND abs(c - h) * 10 > c THEN 1 ELSE 0 END AS fl_incident_5min
+    CASE WHEN c > 10000000 THEN (abs(c - h) / 1e9) / water_consumption ELSE 0.0 END AS diffr_prcnt_5min,
+    CASE WHEN c > 10000000 AND abs(c - h) * 10 > c THEN 1 ELSE 0 END AS fl_incident_5min
   FROM d),
 w AS (
   SELECT *,
@@ -76,10 +76,10 @@ w AS (
   FROM f5 WINDOW win AS (PARTITION BY id_house ORDER BY time_5min ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)),
 f1 AS (
   SELECT *,
-    CAST(c1h AS DOUBLE) AS water_col_1h, CAST(h1h AS DOUBLE) AS water_hot_1h,
-    CAST(abs(c1h - h1h) AS DOUBLE) AS diffr_water_1h,
-    CASE WHEN c1h > 0.05 THEN CAST(abs(c1h - h1h) AS DOUBLE) / CAST(c1h AS DOUBLE) ELSE 0.0 END AS diffr_prcnt_1h,
-    CASE WHEN c1h > 0.05 AND abs(c1h - h1h) * 10 > c1h THEN 1 ELSE 0 END AS fl_incident_1h
+    c1h / 1e9 AS water_col_1h, h1h / 1e9 AS water_hot_1h,
+    abs(c1h - h1h) / 1e9 AS diffr_water_1h,
+    CASE WHEN c1h > 50000000 THEN (abs(c1h - h1h) / 1e9) / (c1h / 1e9) ELSE 0.0 END AS diffr_prcnt_1h,
+    CASE WHEN c1h > 50000000 AND abs(c1h - h1h) * 10 > c1h THEN 1 ELSE 0 END AS fl_incident_1h
   FROM w)
 SELECT id_house, time_5min, water_consumption, water_hot, diffr_prcnt_5min, fl_incident_5min,
        CAST(cnt_incident_5min_1h AS BIGINT) AS cnt_incident_5min_1h,
