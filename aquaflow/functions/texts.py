@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aquaflow.session import importable_on_workers
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -22,14 +24,19 @@ def _shortest(x: float) -> str | None:
 
 
 @F.pandas_udf(T.StringType())
-def shortest_decimal(values: pd.Series) -> pd.Series:
+def _shortest_batch(values: pd.Series) -> pd.Series:
+    return pd.Series([_shortest(v) for v in values.to_numpy(dtype="float64", na_value=np.nan)],
+                     dtype=object)
+
+
+def shortest_decimal(x: Column | str) -> Column:
     """Shortest positional decimal that reads back as the same double.
 
     Always has a point and at least one digit after it ('0.0', '0.125');
     never scientific notation.  Runs on Arrow batches.
     """
-    return pd.Series([_shortest(v) for v in values.to_numpy(dtype="float64", na_value=np.nan)],
-                     dtype=object)
+    importable_on_workers(SparkSession.active())
+    return _shortest_batch(_col(x))
 
 
 def short_time(ts: Column | str) -> Column:
@@ -50,8 +57,14 @@ def percent_4(ratio: Column | str) -> Column:
 
 
 @F.pandas_udf(T.StringType())
-def two_decimals(values: pd.Series) -> pd.Series:
-    """Number with exactly two decimals, correctly rounded from the binary
-    value (ties to even), no grouping; null stays null."""
+def _two_decimals_batch(values: pd.Series) -> pd.Series:
     arr = values.to_numpy(dtype="float64", na_value=np.nan)
     return pd.Series([None if np.isnan(v) else f"{v:.2f}" for v in arr], dtype=object)
+
+
+def two_decimals(x: Column | str) -> Column:
+    """Number with exactly two decimals, correctly rounded from the binary
+    value (ties to even), no grouping; null stays null.  Runs on Arrow
+    batches."""
+    importable_on_workers(SparkSession.active())
+    return _two_decimals_batch(_col(x))

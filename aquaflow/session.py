@@ -73,3 +73,18 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = f"{output_root(spark)}/_checkpoints"
         sc.setCheckpointDir(current)
     return current.rstrip("/")
+
+
+def importable_on_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver found it.
+
+    Python UDFs and stateful pandas functions are unpickled on the workers,
+    which import ``aquaflow``.  On a cluster the package is shipped with
+    ``--py-files`` or installed; locally the workers get the package folder
+    through the session's worker environment.
+    """
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if root not in paths:
+        env["PYTHONPATH"] = os.pathsep.join(paths + [root])
