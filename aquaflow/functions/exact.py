@@ -48,3 +48,9 @@ def share_exceeds(part: Column, whole: Column, limit: float) -> Column:
     """``part / whole > limit`` decided exactly in integers, ``whole > 0``."""
     frac = Fraction(str(limit))
     return part * F.lit(frac.denominator) > whole * F.lit(frac.numerator)
+
+
+def share_exceeds_or_equals(part: Column, whole: Column, limit: float) -> Column:
+    """``part / whole >= limit`` decided exactly in integers, ``whole > 0``."""
+    frac = Fraction(str(limit))
+    return part * F.lit(frac.denominator) >= whole * F.lit(frac.numerator)

@@ -37,9 +37,11 @@ def flag_expressions(frame_rows: int = params.ROWS_PER_HOUR,
                      min_cold_5min: float = params.MIN_COLD_5MIN,
                      min_cold_1h: float = params.MIN_COLD_1H,
                      limit: float = params.DEVIATION_LIMIT):
-    """Column expressions of the flag table, in dependency order.
+    """Column expressions of the flag table as stages: each stage reads only
+    columns of earlier stages, so one stage is one projection (and at most
+    one window operator).
 
-    Flags are decided on exact decimal sums (see ``functions.exact``); the
+    Flags are decided on exact integer sums (see ``functions.exact``); the
     reported sums and ratios are the same values as doubles.
     """
     w = _by_house()
@@ -48,29 +50,29 @@ def flag_expressions(frame_rows: int = params.ROWS_PER_HOUR,
     c1h, h1h = F.col("_c1h"), F.col("_h1h")
     d5, d1h = F.abs(cold - hot), F.abs(c1h - h1h)
     return [
-        ("diffr_prcnt_5min", F.when(cold > exact_lit(min_cold_5min),
-                                    as_double(d5) / F.col("water_consumption")).otherwise(F.lit(0.0))),
-        ("fl_incident_5min", F.when((cold > exact_lit(min_cold_5min)) & share_exceeds(d5, cold, limit), 1)
-         .otherwise(0)),
-        ("_c1h", F.sum(cold).over(trailing)),
-        ("_h1h", F.sum(hot).over(trailing)),
-        ("cnt_incident_5min_1h", F.sum(F.col("fl_incident_5min").cast("bigint")).over(trailing)),
-        ("water_col_1h", as_double(c1h)),
-        ("water_hot_1h", as_double(h1h)),
-        ("diffr_water_1h", as_double(d1h)),
-        ("diffr_prcnt_1h", F.when(c1h > exact_lit(min_cold_1h), F.col("diffr_water_1h") / F.col("water_col_1h"))
-         .otherwise(F.lit(0.0))),
-        ("fl_incident_1h", F.when((c1h > exact_lit(min_cold_1h)) & share_exceeds(d1h, c1h, limit), 1)
-         .otherwise(0)),
-        ("prev_fl_incident_1h", F.lag("fl_incident_1h").over(w)),
+        [("diffr_prcnt_5min", F.when(cold > exact_lit(min_cold_5min),
+                                     as_double(d5) / F.col("water_consumption")).otherwise(F.lit(0.0))),
+         ("fl_incident_5min", F.when((cold > exact_lit(min_cold_5min)) & share_exceeds(d5, cold, limit), 1)
+          .otherwise(0))],
+        [("_c1h", F.sum(cold).over(trailing)),
+         ("_h1h", F.sum(hot).over(trailing)),
+         ("cnt_incident_5min_1h", F.sum(F.col("fl_incident_5min").cast("bigint")).over(trailing))],
+        [("water_col_1h", as_double(c1h)),
+         ("water_hot_1h", as_double(h1h)),
+         ("diffr_water_1h", as_double(d1h)),
+         ("fl_incident_1h", F.when((c1h > exact_lit(min_cold_1h)) & share_exceeds(d1h, c1h, limit), 1)
+          .otherwise(0))],
+        [("diffr_prcnt_1h", F.when(c1h > exact_lit(min_cold_1h), F.col("diffr_water_1h") / F.col("water_col_1h"))
+          .otherwise(F.lit(0.0))),
+         ("prev_fl_incident_1h", F.lag("fl_incident_1h").over(w))],
     ]
 
 
 def all_flags(series: DataFrame, **kwargs) -> DataFrame:
     """Every series row with its 5-minute and trailing 1-hour flags."""
     df = series.select("id_house", "time_5min", "water_consumption", "water_hot")
-    for name, expr in flag_expressions(**kwargs):
-        df = df.withColumn(name, expr)
+    for stage in flag_expressions(**kwargs):
+        df = df.select("*", *[expr.alias(name) for name, expr in stage])
     return df.select(*FLAG_COLUMNS)
 
 

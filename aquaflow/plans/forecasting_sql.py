@@ -14,19 +14,25 @@ SELECT f.id_house, f.ds, f.yhat, s.water_consumption,
 FROM s JOIN f ON s.id_house = f.id_house AND s.time_5min = f.ds
 """
 
+# Frame sums in exact integers of 1e-9 m3; the verdicts compare those
+# integers (the share by cross-multiplication).
+_N = "CAST(round_even({x} * 1e9, 0) AS BIGINT)"
+
 ROLLING_RESIDUALS = f"""
-WITH r AS ({FORECAST_RESIDUAL})
+WITH r AS ({FORECAST_RESIDUAL}),
+q AS (SELECT *, {_N.format(x='yhat')} AS m, {_N.format(x='water_consumption')} AS c,
+             CASE WHEN diffr_ratio_5min > 0.1 THEN 1 END AS d10 FROM r)
 SELECT id_house, ds, yhat, water_consumption, diffr_cold_mdl, diffr_ratio_5min,
-  sum(yhat) OVER wp AS sum_model_prev_24h, sum(diffr_cold_mdl) OVER wp AS sum_diffr_prev_24h,
-  sum(abs(diffr_cold_mdl)) OVER wp AS sum_abs_diffr_prev_24h, sum(water_consumption) OVER wp AS sum_cold_prev_24h,
-  sum(yhat) OVER wn AS sum_model_next_24h, sum(diffr_cold_mdl) OVER wn AS sum_diffr_next_24h,
-  sum(abs(diffr_cold_mdl)) OVER wn AS sum_abs_diffr_next_24h, sum(water_consumption) OVER wn AS sum_cold_next_24h,
-  sum(yhat) OVER w2 AS sum_model_next2_24h, sum(diffr_cold_mdl) OVER w2 AS sum_diffr_next2_24h,
-  sum(abs(diffr_cold_mdl)) OVER w2 AS sum_abs_diffr_next2_24h, sum(water_consumption) OVER w2 AS sum_cold_next2_24h,
-  CAST(sum(CASE WHEN diffr_ratio_5min > 0.1 THEN 1 END) OVER wp AS BIGINT) AS cnt_difr10_prev24h,
-  CAST(sum(CASE WHEN diffr_ratio_5min > 0.1 THEN 1 END) OVER wn AS BIGINT) AS cnt_difr10_next24h,
-  CAST(sum(CASE WHEN diffr_ratio_5min > 0.1 THEN 1 END) OVER w2 AS BIGINT) AS cnt_difr10_next2_24h
-FROM r
+  sum(m) OVER wp / 1e9 AS sum_model_prev_24h, sum(c - m) OVER wp / 1e9 AS sum_diffr_prev_24h,
+  sum(abs(c - m)) OVER wp / 1e9 AS sum_abs_diffr_prev_24h, sum(c) OVER wp / 1e9 AS sum_cold_prev_24h,
+  sum(m) OVER wn / 1e9 AS sum_model_next_24h, sum(c - m) OVER wn / 1e9 AS sum_diffr_next_24h,
+  sum(abs(c - m)) OVER wn / 1e9 AS sum_abs_diffr_next_24h, sum(c) OVER wn / 1e9 AS sum_cold_next_24h,
+  sum(m) OVER w2 / 1e9 AS sum_model_next2_24h, sum(c - m) OVER w2 / 1e9 AS sum_diffr_next2_24h,
+  sum(abs(c - m)) OVER w2 / 1e9 AS sum_abs_diffr_next2_24h, sum(c) OVER w2 / 1e9 AS sum_cold_next2_24h,
+  CAST(sum(d10) OVER wp AS BIGINT) AS cnt_difr10_prev24h,
+  CAST(sum(d10) OVER wn AS BIGINT) AS cnt_difr10_next24h,
+  CAST(sum(d10) OVER w2 AS BIGINT) AS cnt_difr10_next2_24h
+FROM q
 WINDOW wp AS (PARTITION BY id_house ORDER BY ds, yhat ROWS BETWEEN 287 PRECEDING AND CURRENT ROW),
        wn AS (PARTITION BY id_house ORDER BY ds, yhat ROWS BETWEEN CURRENT ROW AND 288 FOLLOWING),
        w2 AS (PARTITION BY id_house ORDER BY ds, yhat ROWS BETWEEN 289 FOLLOWING AND 576 FOLLOWING)
@@ -34,24 +40,25 @@ WINDOW wp AS (PARTITION BY id_house ORDER BY ds, yhat ROWS BETWEEN 287 PRECEDING
 
 FORECAST_VERDICTS = f"""
 WITH r AS ({ROLLING_RESIDUALS}),
-d AS (
-  SELECT id_house, ds, yhat,
-    abs(sum_model_prev_24h - sum_cold_prev_24h) AS diffr_prev_24h,
-    CASE WHEN sum_model_prev_24h <> 0 THEN abs(sum_model_prev_24h - sum_cold_prev_24h) / sum_model_prev_24h END AS prcnt_diffr_prev_24h,
-    abs(sum_model_next_24h - sum_cold_next_24h) AS diffr_next_24h,
-    CASE WHEN sum_model_next_24h <> 0 THEN abs(sum_model_next_24h - sum_cold_next_24h) / sum_model_next_24h END AS prcnt_diffr_next_24h,
-    abs(sum_model_next2_24h - sum_cold_next2_24h) AS diffr_next2_24h,
-    CASE WHEN sum_model_next2_24h <> 0 THEN abs(sum_model_next2_24h - sum_cold_next2_24h) / sum_model_next2_24h END AS prcnt_diffr_next2_24h
-  FROM r)
-SELECT *,
-  CASE WHEN diffr_prev_24h <= 1.54 THEN 'Норма за прошлые сутки'
-       WHEN prcnt_diffr_prev_24h >= 0.1 THEN 'Инцидент за прошлые сутки'
+n AS (
+  SELECT id_house, ds, yhat, sum_model_prev_24h, sum_model_next_24h, sum_model_next2_24h,
+    {_N.format(x='sum_model_prev_24h')} AS mp, {_N.format(x='sum_cold_prev_24h')} AS cp,
+    {_N.format(x='sum_model_next_24h')} AS mn, {_N.format(x='sum_cold_next_24h')} AS cn,
+    {_N.format(x='sum_model_next2_24h')} AS m2, {_N.format(x='sum_cold_next2_24h')} AS c2
+  FROM r),
+d AS (SELECT *, abs(mp - cp) AS dp, abs(mn - cn) AS dn, abs(m2 - c2) AS d2 FROM n)
+SELECT id_house, ds, yhat,
+  dp / 1e9 AS diffr_prev_24h, CASE WHEN mp <> 0 THEN (dp / 1e9) / sum_model_prev_24h END AS prcnt_diffr_prev_24h,
+  dn / 1e9 AS diffr_next_24h, CASE WHEN mn <> 0 THEN (dn / 1e9) / sum_model_next_24h END AS prcnt_diffr_next_24h,
+  d2 / 1e9 AS diffr_next2_24h, CASE WHEN m2 <> 0 THEN (d2 / 1e9) / sum_model_next2_24h END AS prcnt_diffr_next2_24h,
+  CASE WHEN dp <= 1540000000 THEN 'Норма за прошлые сутки'
+       WHEN mp > 0 AND dp * 10 >= mp THEN 'Инцидент за прошлые сутки'
        ELSE 'Предупреждение за прошлые сутки' END AS word_prev_24,
-  CASE WHEN diffr_next_24h <= 1.54 THEN 'Прогноз на 24ч - норма'
-       WHEN prcnt_diffr_next_24h >= 0.1 THEN 'Прогноз на 24ч - инцидент'
+  CASE WHEN dn <= 1540000000 THEN 'Прогноз на 24ч - норма'
+       WHEN mn > 0 AND dn * 10 >= mn THEN 'Прогноз на 24ч - инцидент'
        ELSE 'Прогноз на 24ч - предупреждение' END AS word_next_24,
-  CASE WHEN diffr_next2_24h <= 1.54 THEN 'Прогноз на 48ч - норма'
-       WHEN prcnt_diffr_next_24h >= 0.1 THEN 'Прогноз на 48ч - инцидент'
+  CASE WHEN d2 <= 1540000000 THEN 'Прогноз на 48ч - норма'
+       WHEN mn > 0 AND dn * 10 >= mn THEN 'Прогноз на 48ч - инцидент'
        ELSE 'Прогноз на 48ч - предупреждение' END AS word_next_48
 FROM d
 """

@@ -4,16 +4,17 @@ The first hop is the one of the incident stream: each meter interval's
 current row, released once final.  The second hop joins the final rows with
 the stored forecast (a static table, so the join keeps no state) and keeps,
 per building, the last day of residual rows (``day_rows`` intervals with a
-forecast).  For every new interval it emits the past-day verdict, the same
-rule as the batch verdict: the absolute gap between summed forecast and
-summed cold water, its share of the forecast, and the norm / incident /
-warning text.  The latest row per building is the building's current
+forecast) as exact integers of 1e-9 m³.  For every new interval it emits
+the past-day verdict with the batch rule: the absolute gap between summed
+forecast and summed cold water, its share of the forecast, and the norm /
+incident / warning text.  The latest row per building is the building's current
 verdict.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,14 +23,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from aquaflow import params
-from aquaflow.functions.exact import UNITS
+from aquaflow.functions.exact import UNITS, exact
 from aquaflow.functions.timefn import epoch_micros
 from aquaflow.session import importable_on_workers
 from aquaflow.streaming.incidents_stream import FINAL_ROWS_SCHEMA, final_meter_rows
 from aquaflow.streaming.sources import run_to_end
 
-STATE_SCHEMA = T.StructType([T.StructField("yhat", T.ArrayType(T.DoubleType())),
-                             T.StructField("cold", T.ArrayType(T.DoubleType())),
+STATE_SCHEMA = T.StructType([T.StructField("yhat", T.ArrayType(T.LongType())),
+                             T.StructField("cold", T.ArrayType(T.LongType())),
                              T.StructField("last_time", T.LongType())])
 VERDICT_SCHEMA = T.StructType([
     T.StructField("id_house", T.LongType()), T.StructField("ds", T.TimestampNTZType()),
@@ -39,15 +40,18 @@ VERDICT_SCHEMA = T.StructType([
     T.StructField("word_prev_24", T.StringType())])
 
 
-def _verdict(diff, share, norm_band, incident_share):
-    if diff is not None and diff <= norm_band:
+def _verdict(diff_n, model_n, norm_band_n, share: Fraction):
+    if diff_n is not None and diff_n <= norm_band_n:
         return params.VERDICT_PREV[0]
-    if share is not None and share >= incident_share:
+    if diff_n is not None and model_n > 0 and diff_n * share.denominator >= model_n * share.numerator:
         return params.VERDICT_PREV[1]
     return params.VERDICT_PREV[2]
 
 
 def _scorer(day_rows: int, norm_band: float, incident_share: float):
+    norm_band_n = int(Fraction(str(norm_band)) * UNITS)
+    share = Fraction(str(incident_share))
+
     def score(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         (house,) = key
         if state.exists:
@@ -57,20 +61,23 @@ def _scorer(day_rows: int, norm_band: float, incident_share: float):
             yh, cold, last_time = [], [], None
         rows = pd.concat(list(batches), ignore_index=True)
         per_time = (rows.assign(cn=rows["c"].isna())
-                    .groupby(["t", "yhat"], sort=True).agg(c=("c", "sum"), cn=("cn", "all")).reset_index())
+                    .groupby(["t", "yhat", "m"], sort=True).agg(c=("c", "sum"), cn=("cn", "all")).reset_index())
         out = []
         for r in per_time.itertuples(index=False):
             if last_time is not None and r.t < last_time:
                 continue
-            c = None if r.cn else int(r.c) / UNITS
-            yh = (yh + [float(r.yhat)])[-day_rows:]
+            c = None if r.cn else int(r.c)
+            yh = (yh + [int(r.m)])[-day_rows:]
             cold = (cold + [c])[-day_rows:]
             present = [v for v in cold if v is not None]
-            model, actual = sum(yh), (sum(present) if present else None)
-            diff = None if actual is None else abs(model - actual)
-            share = None if diff is None or model == 0 else diff / model
-            out.append((house, pd.Timestamp(int(r.t), unit="us"), float(r.yhat), c, model, actual, diff, share,
-                        _verdict(diff, share, norm_band, incident_share)))
+            model_n, actual_n = sum(yh), (sum(present) if present else None)
+            diff_n = None if actual_n is None else abs(model_n - actual_n)
+            model = model_n / UNITS
+            diff = None if diff_n is None else diff_n / UNITS
+            ratio = None if diff is None or model_n == 0 else diff / model
+            out.append((house, pd.Timestamp(int(r.t), unit="us"), float(r.yhat), None if c is None else c / UNITS,
+                        model, None if actual_n is None else actual_n / UNITS, diff, ratio,
+                        _verdict(diff_n, model_n, norm_band_n, share)))
             last_time = int(r.t)
         state.update((yh, cold, last_time))
         yield pd.DataFrame(out, columns=VERDICT_SCHEMA.fieldNames())
@@ -82,7 +89,7 @@ def score_final_rows(final_rows: DataFrame, forecast: DataFrame, day_rows: int =
                      incident_share: float = params.INCIDENT_SHARE) -> DataFrame:
     """Second hop: past-day verdict per building for each new final interval."""
     importable_on_workers(final_rows.sparkSession)
-    fc = forecast.select("id_house", epoch_micros("ds").alias("t"), "yhat").distinct()
+    fc = forecast.select("id_house", epoch_micros("ds").alias("t"), "yhat").distinct().withColumn("m", exact("yhat"))
     joined = final_rows.select("id_house", "t", "c").join(fc, ["id_house", "t"], "inner")
     return joined.groupBy("id_house").applyInPandasWithState(
         _scorer(day_rows, norm_band, incident_share), VERDICT_SCHEMA, STATE_SCHEMA, "append",
