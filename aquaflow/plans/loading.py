@@ -64,6 +64,12 @@ def reporting_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reporting_counts_approx(read_table(spark, data_dir, "water_readings"))
 
 
+def meter_constant_runs(spark: SparkSession, data_dir: str, min_intervals: int = 24) -> DataFrame:
+    """Stuck meters: runs of identical readings of at least two hours."""
+    from aquaflow.operators.series import current_meter_rows
+    return quality.constant_runs(current_meter_rows(read_table(spark, data_dir, "water_readings")), min_intervals)
+
+
 def table_column_list(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> DataFrame:
     """Each raw table's stored column names in order, comma-joined.
 

@@ -80,3 +80,20 @@ SELECT s.meter_id, o.id_house, s.first_time, s.last_time, s.n_present,
        coalesce((SELECT max(len) FROM r WHERE r.meter_id = s.meter_id), 0)::BIGINT AS longest_gap
 FROM span s JOIN owner o USING (meter_id)
 """
+
+METER_CONSTANT_RUNS = """
+WITH cur AS (
+  SELECT * FROM water_readings
+  QUALIFY row_number() OVER (PARTITION BY meter_id, time_5min ORDER BY received_at DESC,
+            water_consumption DESC NULLS LAST, water_hot DESC NULLS LAST, id_house DESC) = 1),
+b AS (
+  SELECT *, CASE WHEN water_consumption IS NOT NULL AND water_hot IS NOT NULL
+                  AND water_consumption = lag(water_consumption) OVER w AND water_hot = lag(water_hot) OVER w
+                  AND time_5min - lag(time_5min) OVER w = INTERVAL 5 MINUTE THEN 0 ELSE 1 END AS brk
+  FROM cur WINDOW w AS (PARTITION BY meter_id ORDER BY time_5min)),
+r AS (SELECT *, sum(brk) OVER (PARTITION BY meter_id ORDER BY time_5min ROWS UNBOUNDED PRECEDING) AS run FROM b)
+SELECT meter_id, arg_max(id_house, time_5min) AS id_house, min(time_5min) AS run_start, max(time_5min) AS run_end,
+       count(*) AS n_intervals, first(water_consumption) AS water_consumption, first(water_hot) AS water_hot
+FROM r WHERE water_consumption IS NOT NULL AND water_hot IS NOT NULL
+GROUP BY meter_id, run HAVING count(*) >= 24
+"""

@@ -118,6 +118,11 @@ def house_day_readings(spark: SparkSession, data_dir: str, id_house: int = defau
     return recent.house_day_readings(_series(spark, data_dir), id_house, day)
 
 
+def incident_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start, end and length of every incident per building."""
+    return health.incident_durations(_events(spark, data_dir))
+
+
 def monitoring_batch_run(spark: SparkSession, data_dir: str, as_of: str = defaults.REPORT_TIME) -> DataFrame:
     """The whole offline monitoring job at one reporting time.
 

@@ -225,4 +225,15 @@ SELECT * FROM ({HOUSE_SERIES}) s
 WHERE id_house = 1500000 AND time_5min >= TIMESTAMP '2026-03-10 00:00:00' AND time_5min < TIMESTAMP '2026-03-11 00:00:00'
 """
 
+INCIDENT_DURATIONS = f"""
+WITH e AS ({INCIDENT_EVENTS}),
+l AS (SELECT id_house, time_5min, type_incdnt, diffr_prcnt_1h,
+             lead(type_incdnt) OVER w AS nt, lead(time_5min) OVER w AS ntime
+      FROM e WHERE type_incdnt IN (1, 2) WINDOW w AS (PARTITION BY id_house ORDER BY time_5min))
+SELECT id_house, time_5min AS started_at, CASE WHEN nt = 2 THEN ntime END AS ended_at,
+       CASE WHEN nt = 2 THEN date_diff('microsecond', time_5min, ntime) / 3600000000.0 END AS duration_hours,
+       diffr_prcnt_1h AS start_change_1h
+FROM l WHERE type_incdnt = 1
+"""
+
 MONITORING_BATCH_RUN = TRAFFIC_LIGHT

@@ -19,6 +19,7 @@ JOBS = [
     ("readings_load", loading_sql.READINGS_LOAD),
     ("readings_profile", loading_sql.READINGS_PROFILE),
     ("reading_gaps", loading_sql.READING_GAPS),
+    ("meter_constant_runs", loading_sql.METER_CONSTANT_RUNS),
 ]
 
 

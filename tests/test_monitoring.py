@@ -29,6 +29,7 @@ JOBS = [
     ("house_recent_hours", monitoring_sql.HOUSE_RECENT_HOURS),
     ("house_day_readings", monitoring_sql.HOUSE_DAY_READINGS),
     ("monitoring_batch_run", monitoring_sql.MONITORING_BATCH_RUN),
+    ("incident_durations", monitoring_sql.INCIDENT_DURATIONS),
 ]
 
 
