@@ -94,3 +94,19 @@ def test_column_lists(spark, odd):
     rows = {r.table_name: r for r in loading.table_column_list(spark, odd).collect()}
     assert rows["retrain_log"].columns == "model_name, date_relearn, status_relearn"
     assert rows["registry_raw"].n_columns == 16
+
+
+def test_constant_runs_hand_case(spark):
+    import datetime as dt
+    from aquaflow.operators.quality import constant_runs
+    # Made-up meter rows: 30 identical readings, a changed one, a gap, then 25 identical ones.
+    t0 = dt.datetime(2026, 1, 1)
+    rows = [(7, 1, t0 + dt.timedelta(minutes=5 * i), 0.02, 0.01) for i in range(30)]
+    rows += [(7, 1, t0 + dt.timedelta(minutes=5 * 30), 0.03, 0.01)]
+    rows += [(7, 1, t0 + dt.timedelta(minutes=5 * (32 + i)), 0.03, 0.01) for i in range(25)]
+    rows += [(8, 2, t0 + dt.timedelta(minutes=5 * i), 0.02, None) for i in range(40)]
+    df = spark.createDataFrame(rows, "meter_id long, id_house long, time_5min timestamp_ntz, "
+                                     "water_consumption double, water_hot double")
+    out = sorted(constant_runs(df, 24).collect(), key=lambda r: r.run_start)
+    assert [(r.meter_id, r.n_intervals) for r in out] == [(7, 30), (7, 25)]
+    assert out[0].run_end == t0 + dt.timedelta(minutes=5 * 29)

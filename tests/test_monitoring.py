@@ -93,3 +93,13 @@ def test_adding_older_version_keeps_series(spark, sf0001):
     a = series.house_series(raw)
     b = series.house_series(raw.unionByName(older))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_incident_durations_golden(spark):
+    s, t0 = _golden_series(spark)
+    ev = incidents.incident_events(incidents.incident_flags(s))
+    rows = health.incident_durations(ev).orderBy("started_at").collect()
+    got = [(int((r.started_at - t0).total_seconds() // 300) + 1,
+            None if r.ended_at is None else int((r.ended_at - t0).total_seconds() // 300) + 1,
+            r.duration_hours) for r in rows]
+    assert got == [(7, 11, 20 / 60), (12, 16, 20 / 60)]
