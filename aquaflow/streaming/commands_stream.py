@@ -61,7 +61,7 @@ def apply_batch(batch: DataFrame, batch_id: int, initial_state: DataFrame, regis
     _write(replayed, f"{work_dir}/replay", batch_id)
     replayed = spark.read.parquet(f"{work_dir}/replay").filter(F.col("batch_id") == batch_id).drop("batch_id")
     _write(cm.alert_feed(replayed, registry), f"{work_dir}/alerts", batch_id)
-    _write(cm.final_state(replayed), f"{work_dir}/status", batch_id)
+    _write(cm.final_state(state, replayed), f"{work_dir}/status", batch_id)
 
 
 def run_command_stream(spark: SparkSession, stream: DataFrame, initial_state: DataFrame, registry: DataFrame,
