@@ -43,8 +43,11 @@ def read_registry_csv(spark: SparkSession, path: str, encoding: str = "windows-1
            .option("header", True).option("sep", ";").option("encoding", encoding)
            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
            .csv(path))
-    # A corrupt record here means a line with too many fields.
-    return raw.filter(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
+    # Spark flags short and long lines alike; only lines with more fields
+    # than the header are dropped (short ones keep their padded nulls).
+    n_fields = F.size(F.split(F.col("_corrupt_record"), ";", -1))
+    return (raw.filter(F.col("_corrupt_record").isNull() | (n_fields <= len(REGISTRY_COLUMNS)))
+            .drop("_corrupt_record"))
 
 
 def require_columns(df: DataFrame, required: list[str] = REGISTRY_COLUMNS) -> None:
