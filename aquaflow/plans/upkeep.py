@@ -29,7 +29,7 @@ def replace_house_readings(spark: SparkSession, table_path: str, corrections: Da
     """
     corrections = corrections.select(*rd.RAW_COLUMNS)
     chosen = corrections.select("id_house").distinct()
-    stored = spark.read.parquet(table_path)
+    stored = rd.read_clean(spark, table_path)
     old_days = stored.join(chosen, "id_house", "left_semi").select("day")
     new_days = corrections.select(F.to_date("time_5min").alias("day"))
     days = old_days.union(new_days).distinct()
@@ -38,8 +38,8 @@ def replace_house_readings(spark: SparkSession, table_path: str, corrections: Da
     replaced = kept.unionByName(series_ops.current_meter_rows(corrections).select(*rd.CLEAN_COLUMNS))
     staged = f"{checkpoint_root(spark)}/staging/replace-{uuid.uuid4().hex}"
     rd.write_clean(replaced, staged)
-    rd.write_clean(spark.read.parquet(staged).drop("day"), table_path)
-    current = (spark.read.parquet(table_path).join(chosen, "id_house", "left_semi")
+    rd.write_clean(rd.read_clean(spark, staged).drop("day"), table_path)
+    current = (rd.read_clean(spark, table_path).join(chosen, "id_house", "left_semi")
                .select("id_house", "meter_id", "time_5min", "water_consumption", "water_hot", "received_at"))
     series = write_table(series_ops.building_series(current), "replaced_house_series")
     diff5 = write_table(differences.cold_hot_diff_5min(series), "replaced_cold_hot_diff_5min")

@@ -33,4 +33,4 @@ def readings_stream_ingest(spark: SparkSession, stream: DataFrame, table_path: s
                            staging_root: str) -> DataFrame:
     """Run the ingest over everything available and return the clean table."""
     run_to_end(start_ingest(stream, table_path, checkpoint, staging_root))
-    return spark.read.parquet(table_path).select(*rd.CLEAN_COLUMNS)
+    return rd.read_clean(spark, table_path).select(*rd.CLEAN_COLUMNS)
