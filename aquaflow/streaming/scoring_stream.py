@@ -1,7 +1,7 @@
 """Arriving readings scored against the stored forecast, continuously.
 
-The first hop is the one of the incident stream: each meter interval's
-current row, released once final.  The second hop joins the final rows with
+The first hop is the one of the incident stream: each building's reading
+per interval, released once final.  The second hop joins the final rows with
 the stored forecast (a static table, so the join keeps no state) and keeps,
 per building, the last day of residual rows (``day_rows`` intervals with a
 forecast) as exact integers of 1e-9 m³.  For every new interval it emits
@@ -26,7 +26,7 @@ from aquaflow import params
 from aquaflow.functions.exact import UNITS, exact
 from aquaflow.functions.timefn import epoch_micros
 from aquaflow.session import importable_on_workers
-from aquaflow.streaming.incidents_stream import FINAL_ROWS_SCHEMA, final_meter_rows
+from aquaflow.streaming.incidents_stream import FINAL_ROWS_SCHEMA, final_house_rows
 from aquaflow.streaming.sources import run_to_end
 
 STATE_SCHEMA = T.StructType([T.StructField("yhat", T.ArrayType(T.LongType())),
@@ -100,7 +100,7 @@ def run_scoring_stream(spark: SparkSession, stream: DataFrame, forecast: DataFra
                        grace_hours: int = 2) -> DataFrame:
     """Run both hops over everything available; returns the verdict rows."""
     rows_path, verdict_path = f"{work_dir}/final_rows", f"{work_dir}/verdicts"
-    first = (final_meter_rows(stream, grace_hours).writeStream.format("parquet")
+    first = (final_house_rows(stream, grace_hours).writeStream.format("parquet")
              .option("path", rows_path).option("checkpointLocation", f"{work_dir}/checkpoint_rows")
              .outputMode("append").trigger(availableNow=True).start())
     run_to_end(first)
