@@ -97,3 +97,12 @@ SELECT meter_id, arg_max(id_house, time_5min) AS id_house, min(time_5min) AS run
 FROM r WHERE water_consumption IS NOT NULL AND water_hot IS NOT NULL
 GROUP BY meter_id, run HAVING count(*) >= 24
 """
+
+TABLE_COLUMN_LIST = """
+SELECT table_name, string_agg(column_name, ', ' ORDER BY ordinal_position) AS columns,
+       CAST(count(*) AS INTEGER) AS n_columns
+FROM information_schema.columns
+WHERE table_name IN ('water_readings', 'consumption_forecast', 'house_registry', 'house_status',
+                     'registry_raw', 'status_commands', 'retrain_log')
+GROUP BY table_name
+"""

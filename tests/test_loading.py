@@ -20,6 +20,7 @@ JOBS = [
     ("readings_profile", loading_sql.READINGS_PROFILE),
     ("reading_gaps", loading_sql.READING_GAPS),
     ("meter_constant_runs", loading_sql.METER_CONSTANT_RUNS),
+    ("table_column_list", loading_sql.TABLE_COLUMN_LIST),
 ]
 
 
