@@ -182,3 +182,31 @@ def option_search(options: DataFrame, term: str) -> DataFrame:
     hit = (F.coalesce(F.lower("simple_address").contains(term.lower()), F.lit(False))
            | F.coalesce(F.col("unom").cast("string").contains(term), F.lit(False)))
     return options.filter(hit)
+
+
+def sort_house_list(items: DataFrame, by: str = "address", ascending: bool = True,
+                    collation: str = "ru") -> DataFrame:
+    """List items numbered in the list page's order: by registry number as a
+    number (text that is not a number counts as 0) or by a text column under
+    the given ICU collation; either direction; ties by numeric building id."""
+    if by == "unom":
+        key = F.coalesce(F.col("unom").try_cast("double"), F.lit(0.0))
+    else:
+        key = F.collate(F.coalesce(F.col(by), F.lit("")), collation)
+    key = key.asc() if ascending else key.desc()
+    return global_position(items, [key, F.col("house_id").cast("bigint").asc()])
+
+
+#: Column headers of the exported building list, in file order.
+EXPORT_HEADERS = [("unom", "УНОМ"), ("address", "Адрес"), ("incident_status", "Текущий статус")]
+
+
+def export_house_list_csv(items: DataFrame, path: str, by: str = "address", ascending: bool = True) -> None:
+    """Write the sorted building list as CSV with Russian headers (UTF-8).
+
+    The rows are range-sorted, so the part files hold the list in order;
+    nothing is funnelled through a single task.
+    """
+    ordered = sort_house_list(items, by, ascending)
+    (ordered.orderBy("position").select(*[F.col(c).alias(h) for c, h in EXPORT_HEADERS])
+     .write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path))

@@ -72,3 +72,14 @@ def house_options(spark: SparkSession, data_dir: str) -> DataFrame:
 def option_search(spark: SparkSession, data_dir: str, term: str = "ЯНТАР") -> DataFrame:
     """The building picker filtered by typed text."""
     return sv.option_search(sv.house_options(_registry(spark, data_dir)), term)
+
+
+def house_list_export(spark: SparkSession, data_dir: str, by: str = "address", ascending: bool = True,
+                      region: str = defaults.DISTRICT) -> DataFrame:
+    """Export the building list as CSV (below the table root) and return the
+    exported rows as read back from the files."""
+    from aquaflow.session import table_path
+    path = table_path(spark, "house_list_export")
+    sv.export_house_list_csv(sv.house_list(_status(spark, data_dir), _registry(spark, data_dir), region),
+                             path, by, ascending)
+    return spark.read.option("header", True).option("encoding", "UTF-8").csv(path)

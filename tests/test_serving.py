@@ -97,3 +97,21 @@ def test_global_position_many_partitions(spark):
     out = global_position(df, [F.col("k").desc()]).select("k", "position").toPandas()
     assert sorted(out.position.tolist()) == list(range(1, 5001))
     assert (out.sort_values("position").k.tolist() == sorted(out.k.tolist(), reverse=True))
+
+
+def test_sort_by_unom_numbers(spark, sample):
+    status, registry = sample
+    items = sv.house_list(status, registry, "Люблино")
+    rows = sv.sort_house_list(items, by="unom", ascending=False).orderBy("position").collect()
+    assert [r.house_id for r in rows] == ["5", "4", "3", "2", "1"]
+
+
+def test_export_round_trip(spark, sample, tmp_path):
+    status, registry = sample
+    items = sv.house_list(status, registry, "Люблино")
+    path = str(tmp_path / "export")
+    sv.export_house_list_csv(items, path)
+    back = spark.read.option("header", True).csv(path)
+    assert back.columns == ["УНОМ", "Адрес", "Текущий статус"]
+    expected = {(r.unom, r.address, r.incident_status) for r in items.collect()}
+    assert {tuple(r) for r in back.collect()} == expected
