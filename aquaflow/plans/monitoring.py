@@ -123,6 +123,11 @@ def incident_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.incident_durations(_events(spark, data_dir))
 
 
+def incident_repair_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly incident counts and repair times per building."""
+    return health.incident_repair_time(health.incident_durations(_events(spark, data_dir)))
+
+
 def monitoring_batch_run(spark: SparkSession, data_dir: str, as_of: str = defaults.REPORT_TIME) -> DataFrame:
     """The whole offline monitoring job at one reporting time.
 

@@ -236,4 +236,12 @@ SELECT id_house, time_5min AS started_at, CASE WHEN nt = 2 THEN ntime END AS end
 FROM l WHERE type_incdnt = 1
 """
 
+INCIDENT_REPAIR_TIME = f"""
+WITH d AS ({INCIDENT_DURATIONS})
+SELECT id_house, date_trunc('month', started_at) AS month, count(*) AS n_incidents,
+       count(*) FILTER (WHERE ended_at IS NULL) AS n_open,
+       median(duration_hours) AS median_hours, max(duration_hours) AS max_hours
+FROM d GROUP BY id_house, date_trunc('month', started_at)
+"""
+
 MONITORING_BATCH_RUN = TRAFFIC_LIGHT

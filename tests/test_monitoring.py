@@ -30,6 +30,7 @@ JOBS = [
     ("house_day_readings", monitoring_sql.HOUSE_DAY_READINGS),
     ("monitoring_batch_run", monitoring_sql.MONITORING_BATCH_RUN),
     ("incident_durations", monitoring_sql.INCIDENT_DURATIONS),
+    ("incident_repair_time", monitoring_sql.INCIDENT_REPAIR_TIME),
 ]
 
 
