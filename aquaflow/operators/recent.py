@@ -72,14 +72,16 @@ def house_recent_hours(hourly: DataFrame, hourly_ratio: DataFrame, n: int = 24)
                     "water_cold", "water_hot", "diffr_ratio"))
 
 
-def house_day_readings(series: DataFrame, id_house: int, day: str | dt.date) -> DataFrame:
-    """One building's five-minute readings for one calendar day.
-
-    Filters are on the series' own columns so that, over a stored series
-    table, they reach the Parquet scan as pushed filters.
-    """
+def day_bounds(day: str | dt.date):
+    """Midnight of ``day`` and of the next day, as literals."""
     d = parse_ts(f"{day}T00:00:00") if isinstance(day, str) else dt.datetime.combine(day, dt.time())
-    start, stop = ts_literal(d), ts_literal(d + dt.timedelta(days=1))
+    return ts_literal(d), ts_literal(d + dt.timedelta(days=1))
+
+
+def house_day_readings(series: DataFrame, id_house: int, day: str | dt.date) -> DataFrame:
+    """One building's five-minute readings for one calendar day, from a
+    stored building series (filters on its own columns reach the scan)."""
+    start, stop = day_bounds(day)
     return (series.filter((F.col("id_house") == F.lit(id_house))
                           & (F.col("time_5min") >= start) & (F.col("time_5min") < stop))
             .select("id_house", "time_5min", "water_consumption", "water_hot", "n_meters"))

@@ -63,3 +63,21 @@ def house_series(readings: DataFrame) -> DataFrame:
     """Raw meter rows → one cold and one hot reading per building and interval."""
     cols = ["id_house", "meter_id", "time_5min", "water_consumption", "water_hot", "received_at"]
     return building_series(current_meter_rows(readings.select(*cols)))
+
+
+def building_day_series(readings: DataFrame, id_house: int, start, stop) -> DataFrame:
+    """The building series of one building over ``[start, stop)``.
+
+    A meter's current row can belong to another building than its older
+    versions, so the building filter cannot go below the dedupe.  Instead the
+    rows are first narrowed to the meters that have any row for the building
+    in the period (a small semi-join input); the current rows of those meters
+    are picked and only then filtered by building.  The period filter reaches
+    the Parquet scan on both sides.
+    """
+    period = (F.col("time_5min") >= start) & (F.col("time_5min") < stop)
+    in_period = readings.filter(period)
+    meters = in_period.filter(F.col("id_house") == F.lit(id_house)).select("meter_id").distinct()
+    narrowed = in_period.join(meters, "meter_id", "left_semi")
+    return (house_series(narrowed).filter(F.col("id_house") == F.lit(id_house))
+            .select("id_house", "time_5min", "water_consumption", "water_hot", "n_meters"))

@@ -114,8 +114,10 @@ def house_recent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def house_day_readings(spark: SparkSession, data_dir: str, id_house: int = defaults.DETAIL_HOUSE,
                        day: str = defaults.DETAIL_DAY) -> DataFrame:
-    """One building's five-minute readings for one day."""
-    return recent.house_day_readings(_series(spark, data_dir), id_house, day)
+    """One building's five-minute readings for one day, read from raw
+    telemetry narrowed to the day and to the building's meters."""
+    start, stop = recent.day_bounds(day)
+    return series_ops.building_day_series(read_table(spark, data_dir, "water_readings"), id_house, start, stop)
 
 
 def incident_durations(spark: SparkSession, data_dir: str) -> DataFrame:
