@@ -3,11 +3,10 @@
 A row counts only if it arrives (received_at) at most ``grace_hours`` after
 its hour has ended; later rows are dropped by an explicit filter.  The
 stream arrives in received_at order and no row arrives before its own
-interval, so when an accepted row arrives every later accepted row has a
-time at least the newest time seen minus (grace + 1 hour ... ) — precisely,
-a watermark on time_5min with a delay of ``grace_hours`` hours never drops a
-row the rule accepts, and an hour is final once the watermark passes its
-end.
+interval, so an accepted row's hour ends no earlier than the newest
+interval seen minus ``grace_hours``: a watermark on the interval time with
+that delay never drops a row the rule accepts, and an hour is final once
+the watermark passes its end.
 
 Three chained event-time aggregations, all built-in and kept in state only
 until final: current row per meter interval (latest received_at, ties by
