@@ -5,8 +5,8 @@ its hour has ended; later rows are dropped by an explicit filter.  The
 stream arrives in received_at order and no row arrives before its own
 interval, so an accepted row's hour ends no earlier than the newest
 interval seen minus ``grace_hours``: a watermark on the interval time with
-that delay never drops a row the rule accepts, and an hour is final once
-the watermark passes its end.
+that delay (plus one interval of margin) never drops a row the rule
+accepts, and an hour is final once the watermark passes its end.
 
 Three chained event-time aggregations, all built-in and kept in state only
 until final: current row per meter interval (latest received_at, ties by
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from aquaflow.functions.exact import as_double, exact
 from aquaflow.functions.timefn import hours, trunc_hour
-from aquaflow.streaming.sources import drop_heartbeats, event_time, is_heartbeat, run_to_end
+from aquaflow.streaming.sources import drop_heartbeats, event_time, is_heartbeat, run_to_end, watermark_delay
 
 HOURLY_COLUMNS = ["id_house", "time_1hour", "water_cold", "water_hot", "n_readings"]
 
@@ -48,7 +48,7 @@ def hourly_rollup_stream(stream: DataFrame, grace_hours: int = 2) -> DataFrame:
     """Streaming DataFrame of final hourly rows (append mode)."""
     kept = (stream.filter(accepted_within(grace_hours) | is_heartbeat())
             .withColumn("event_time", event_time("time_5min"))
-            .withWatermark("event_time", f"{grace_hours} hours")
+            .withWatermark("event_time", watermark_delay(grace_hours))
             .transform(drop_heartbeats))
     current = (current_meter_rows_stream(kept)
                .select("event_time", "time_5min", "id_house", exact("water_consumption").alias("c"),
