@@ -37,11 +37,11 @@ def sample(spark):
          (4, 1004, "Resolved", "Green"), (5, 1005, "Repair", "Red")],
         "id_house long, unom long, status_incident string, house_health string")
     registry = spark.createDataFrame(
-        [(1, 1001, "ул. Ленина, 1", "Ленина, 1", "Люблино", "f1", "77"),
-         (2, 1002, "ул. Пушкина, 5", "Пушкина, 5", "Люблино", "f2", "77"),
-         (3, 1003, "ул. Садовая, 10", "", "Люблино", "f3", "77"),
-         (4, 1004, "ул. Тверская, 15", "Тверская, 15", "Люблино", "f4", "77"),
-         (5, 1005, None, None, "Люблино", "f5", "77")],
+        [(1, 1001, "ул. Ленина, 1", "Ленина, 1", "Заречье", "f1", "77"),
+         (2, 1002, "ул. Пушкина, 5", "Пушкина, 5", "Заречье", "f2", "77"),
+         (3, 1003, "ул. Садовая, 10", "", "Заречье", "f3", "77"),
+         (4, 1004, "ул. Тверская, 15", "Тверская, 15", "Заречье", "f4", "77"),
+         (5, 1005, None, None, "Заречье", "f5", "77")],
         "id_house long, unom long, address string, simple_address string, district string, "
         "n_fias string, nreg string")
     return status, registry
@@ -51,13 +51,13 @@ def test_counters_and_colours(sample):
     status, registry = sample
     c = sv.dashboard_counters(status).collect()[0]
     assert (c.red, c.yellow, c.green, c.in_work, c.total_current_failures, c.processed_current) == (2, 1, 2, 3, 3, 2)
-    items = {r.house_id: r for r in sv.house_list(status, registry, "Люблино").collect()}
+    items = {r.house_id: r for r in sv.house_list(status, registry, "Заречье").collect()}
     assert [items[str(i)].status for i in range(1, 6)] == ["in_work", "green", "in_work", "green", "in_work"]
     assert items["3"].address == "ул. Садовая, 10" and items["5"].address == "Адрес не указан"
-    red = sv.house_list_by_colour(status, registry, "Люблино", colour="red").collect()
+    red = sv.house_list_by_colour(status, registry, "Заречье", colour="red").collect()
     assert sorted(r.house_id for r in red) == ["1", "5"]
     with pytest.raises(ValueError):
-        sv.house_list_by_colour(status, registry, "Люблино", colour="blue")
+        sv.house_list_by_colour(status, registry, "Заречье", colour="blue")
 
 
 def test_problem_houses(sample):
@@ -72,8 +72,8 @@ def test_problem_houses(sample):
 
 def test_search_is_case_insensitive(sample):
     status, registry = sample
-    lower = sv.house_list_search(status, registry, "Люблино", "садов").collect()
-    upper = sv.house_list_search(status, registry, "Люблино", "САДОВ").collect()
+    lower = sv.house_list_search(status, registry, "Заречье", "садов").collect()
+    upper = sv.house_list_search(status, registry, "Заречье", "САДОВ").collect()
     assert [r.house_id for r in lower] == ["3"] == [r.house_id for r in upper]
 
 
@@ -101,14 +101,14 @@ def test_global_position_many_partitions(spark):
 
 def test_sort_by_unom_numbers(spark, sample):
     status, registry = sample
-    items = sv.house_list(status, registry, "Люблино")
+    items = sv.house_list(status, registry, "Заречье")
     rows = sv.sort_house_list(items, by="unom", ascending=False).orderBy("position").collect()
     assert [r.house_id for r in rows] == ["5", "4", "3", "2", "1"]
 
 
 def test_export_round_trip(spark, sample, tmp_path):
     status, registry = sample
-    items = sv.house_list(status, registry, "Люблино")
+    items = sv.house_list(status, registry, "Заречье")
     path = str(tmp_path / "export")
     sv.export_house_list_csv(items, path)
     back = spark.read.option("header", True).csv(path)
