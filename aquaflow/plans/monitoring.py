@@ -130,6 +130,14 @@ def incident_repair_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.incident_repair_time(health.incident_durations(_events(spark, data_dir)))
 
 
+def house_health_share(spark: SparkSession, data_dir: str, start: str = defaults.TIMELINE_START,
+                       end: str = defaults.TIMELINE_END) -> DataFrame:
+    """Buildings and shares per colour at the end of each day."""
+    registry = read_table(spark, data_dir, "house_registry")
+    changes = health.health_timeline(_events(spark, data_dir), registry, start, end)
+    return health.health_share(changes, registry, start, end)
+
+
 def monitoring_batch_run(spark: SparkSession, data_dir: str, as_of: str = defaults.REPORT_TIME) -> DataFrame:
     """The whole offline monitoring job at one reporting time.
 

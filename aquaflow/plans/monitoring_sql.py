@@ -244,4 +244,28 @@ SELECT id_house, date_trunc('month', started_at) AS month, count(*) AS n_inciden
 FROM d GROUP BY id_house, date_trunc('month', started_at)
 """
 
+# Brute force: every building's colour at each day's closing midnight.
+HOUSE_HEALTH_SHARE = f"""
+WITH e AS ({INCIDENT_EVENTS}),
+days AS (SELECT unnest(generate_series(DATE '2026-03-02', DATE '2026-03-22', INTERVAL 1 DAY))::DATE AS day),
+grid AS (SELECT r.id_house, d.day, CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY AS t
+         FROM (SELECT DISTINCT id_house FROM house_registry) r, days d),
+a AS (
+  SELECT g.id_house, g.day,
+    count(*) FILTER (WHERE e.type_incdnt = 1 AND e.time_5min >= g.t - INTERVAL 24 HOUR) AS n1,
+    count(*) FILTER (WHERE e.type_incdnt = 3 AND e.time_5min >= g.t - INTERVAL 24 HOUR) AS n3,
+    max(e.time_5min) FILTER (WHERE e.type_incdnt = 1) AS last1,
+    max(e.time_5min) FILTER (WHERE e.type_incdnt = 2) AS last2
+  FROM grid g LEFT JOIN e ON e.id_house = g.id_house AND e.time_5min BETWEEN g.t - INTERVAL 120 HOUR AND g.t
+  GROUP BY g.id_house, g.day),
+c AS (SELECT day, CASE WHEN last1 > last2 OR (last1 IS NOT NULL AND last2 IS NULL) THEN 'Red'
+                       WHEN n1 >= 3 OR n3 >= 29 THEN 'Yellow' ELSE 'Green' END AS h FROM a),
+k AS (SELECT day, count(*) FILTER (WHERE h = 'Red') AS n_red, count(*) FILTER (WHERE h = 'Yellow') AS n_yellow,
+             count(*) FILTER (WHERE h = 'Green') AS n_green FROM c GROUP BY day)
+SELECT day, n_red, n_yellow, n_green,
+       n_red / (n_red + n_yellow + n_green) AS share_red, n_yellow / (n_red + n_yellow + n_green) AS share_yellow,
+       n_green / (n_red + n_yellow + n_green) AS share_green
+FROM k
+"""
+
 MONITORING_BATCH_RUN = TRAFFIC_LIGHT

@@ -31,6 +31,7 @@ JOBS = [
     ("monitoring_batch_run", monitoring_sql.MONITORING_BATCH_RUN),
     ("incident_durations", monitoring_sql.INCIDENT_DURATIONS),
     ("incident_repair_time", monitoring_sql.INCIDENT_REPAIR_TIME),
+    ("house_health_share", monitoring_sql.HOUSE_HEALTH_SHARE),
 ]
 
 
