@@ -70,6 +70,11 @@ def meter_constant_runs(spark: SparkSession, data_dir: str, min_intervals: int =
     return quality.constant_runs(current_meter_rows(read_table(spark, data_dir, "water_readings")), min_intervals)
 
 
+def meter_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay per meter and day: median, 95th percentile, maximum."""
+    return quality.reporting_delay(read_table(spark, data_dir, "water_readings"))
+
+
 def table_column_list(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> DataFrame:
     """Each raw table's stored column names in order, comma-joined.
 

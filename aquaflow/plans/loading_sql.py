@@ -106,3 +106,11 @@ WHERE table_name IN ('water_readings', 'consumption_forecast', 'house_registry',
                      'registry_raw', 'status_commands', 'retrain_log')
 GROUP BY table_name
 """
+
+METER_REPORTING_DELAY = """
+SELECT meter_id, CAST(time_5min AS DATE) AS day, count(*) AS n_rows,
+       quantile_cont(date_diff('microsecond', time_5min, received_at) / 60000000.0, 0.5) AS median_delay_min,
+       quantile_cont(date_diff('microsecond', time_5min, received_at) / 60000000.0, 0.95) AS p95_delay_min,
+       max(date_diff('microsecond', time_5min, received_at) / 60000000.0) AS max_delay_min
+FROM water_readings GROUP BY meter_id, CAST(time_5min AS DATE)
+"""

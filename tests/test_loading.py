@@ -21,6 +21,7 @@ JOBS = [
     ("reading_gaps", loading_sql.READING_GAPS),
     ("meter_constant_runs", loading_sql.METER_CONSTANT_RUNS),
     ("table_column_list", loading_sql.TABLE_COLUMN_LIST),
+    ("meter_reporting_delay", loading_sql.METER_REPORTING_DELAY),
 ]
 
 
