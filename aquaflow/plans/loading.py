@@ -75,6 +75,11 @@ def meter_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.reporting_delay(read_table(spark, data_dir, "water_readings"))
 
 
+def late_row_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rows later than 1, 2, 6 and 24 hours, per day."""
+    return quality.late_row_share(read_table(spark, data_dir, "water_readings"))
+
+
 def table_column_list(spark: SparkSession, data_dir: str, tables: list[str] | None = None) -> DataFrame:
     """Each raw table's stored column names in order, comma-joined.
 

@@ -114,3 +114,11 @@ SELECT meter_id, CAST(time_5min AS DATE) AS day, count(*) AS n_rows,
        max(date_diff('microsecond', time_5min, received_at) / 60000000.0) AS max_delay_min
 FROM water_readings GROUP BY meter_id, CAST(time_5min AS DATE)
 """
+
+LATE_ROW_SHARE = """
+SELECT CAST(time_5min AS DATE) AS day, l.h AS limit_hours, count(*) AS n_rows,
+       count(*) FILTER (WHERE received_at > time_5min + l.h * INTERVAL 1 HOUR) AS n_late,
+       count(*) FILTER (WHERE received_at > time_5min + l.h * INTERVAL 1 HOUR) / count(*) AS share_late
+FROM water_readings, (VALUES (1), (2), (6), (24)) l(h)
+GROUP BY CAST(time_5min AS DATE), l.h
+"""

@@ -22,6 +22,7 @@ JOBS = [
     ("meter_constant_runs", loading_sql.METER_CONSTANT_RUNS),
     ("table_column_list", loading_sql.TABLE_COLUMN_LIST),
     ("meter_reporting_delay", loading_sql.METER_REPORTING_DELAY),
+    ("late_row_share", loading_sql.LATE_ROW_SHARE),
 ]
 
 
