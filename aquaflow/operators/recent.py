@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aquaflow import params
 from aquaflow.functions.labels import display_address, event_label
+from aquaflow.operators.differences import hourly_ratio
 from aquaflow.functions.texts import short_time
 from aquaflow.functions.timefn import hours, parse_ts, ts_literal
 
@@ -56,17 +57,18 @@ def incident_summary(top: DataFrame) -> DataFrame:
     return agg.select("total", "incident_count", "warning_count", "latest_time", summary.alias("summary"))
 
 
-def house_recent_hours(hourly: DataFrame, hourly_ratio: DataFrame, n: int = 24) -> DataFrame:
-    """Per building, its ``n`` newest hourly rows with cold, hot and ratio.
+def house_recent_hours(hourly: DataFrame, n: int = 24) -> DataFrame:
+    """Per building, its ``n`` newest hourly rows with cold, hot and the
+    hourly ratio (computed on the row itself: the hourly difference table is
+    a projection of the rollup, so no join is needed).
 
     ``row_number() <= n`` per building is a per-group top-k; Spark applies it
     partially before the shuffle, so only n rows per building and map task
     move.
     """
-    joined = hourly.join(hourly_ratio.select("id_house", "time_1hour", "diffr_ratio"),
-                         ["id_house", "time_1hour"], "inner")
+    rows = hourly.withColumn("diffr_ratio", hourly_ratio())
     w = Window.partitionBy("id_house").orderBy(F.col("time_1hour").desc())
-    return (joined.withColumn("rank", F.row_number().over(w))
+    return (rows.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= n)
             .select("id_house", F.col("rank").cast("int").alias("rank"), "time_1hour",
                     "water_cold", "water_hot", "diffr_ratio"))

@@ -49,8 +49,7 @@ def hourly_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_on_the_hour_override(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sums replaced by the reading taken exactly on the hour."""
-    s = _series(spark, data_dir)
-    return differences.on_the_hour_override(differences.hourly_rollup(s), s)
+    return differences.on_the_hour_override(_series(spark, data_dir))
 
 
 def incident_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +107,7 @@ def incident_summary(spark: SparkSession, data_dir: str, as_of: str = defaults.R
 
 def house_recent_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 24 newest hourly rows per building with the hourly ratio."""
-    hourly = differences.hourly_rollup(_series(spark, data_dir))
-    return recent.house_recent_hours(hourly, differences.hourly_diff(hourly))
+    return recent.house_recent_hours(differences.hourly_rollup(_series(spark, data_dir)))
 
 
 def house_day_readings(spark: SparkSession, data_dir: str, id_house: int = defaults.DETAIL_HOUSE,

@@ -11,6 +11,7 @@ from aquaflow.operators import series as series_ops
 from aquaflow.operators import serving as sv
 from aquaflow.plans import defaults
 from aquaflow.plans.monitoring import TOP_COLUMNS
+from aquaflow.plans.store import write_table
 from aquaflow.sources.tables import read_table
 
 
@@ -39,7 +40,7 @@ def region_incident_lines(spark: SparkSession, data_dir: str, as_of: str = defau
 def reading_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per building: the 24 newest hourly readings as text lines."""
     hourly = differences.hourly_rollup(series_ops.house_series(read_table(spark, data_dir, "water_readings")))
-    return rp.reading_lines(recent.house_recent_hours(hourly, differences.hourly_diff(hourly)))
+    return rp.reading_lines(recent.house_recent_hours(hourly))
 
 
 def forecast_sample_lines(spark: SparkSession, data_dir: str, as_of: str = defaults.FORECAST_AS_OF,
@@ -54,11 +55,12 @@ def house_context_text(spark: SparkSession, data_dir: str, as_of: str = defaults
     """Per building: address, status, recent readings and ratios, next-day
     forecast and incident history as one context text, all as of ``as_of``."""
     registry = read_table(spark, data_dir, "house_registry")
-    series = series_ops.house_series(read_table(spark, data_dir, "water_readings"))
+    # The series feeds both the hourly lines and the incident history; it is
+    # stored once so it is computed once.
+    series = write_table(series_ops.house_series(read_table(spark, data_dir, "water_readings")), "house_series")
     t = F.lit(as_of).cast("timestamp_ntz")
     hourly = differences.hourly_rollup(series.filter(F.col("time_5min") <= t))
-    readings_text = rp.reading_lines(recent.house_recent_hours(hourly, differences.hourly_diff(hourly)),
-                                     with_ratio=True)
+    readings_text = rp.reading_lines(recent.house_recent_hours(hourly), with_ratio=True)
     forecast_rows = fc.forecast_next_day(read_table(spark, data_dir, "consumption_forecast"), registry, as_of)
     events = incidents.incident_events(incidents.incident_flags(series))
     incidents_text = rp.house_incident_lines(events, registry, as_of, defaults.HISTORY_HOURS)
@@ -72,7 +74,8 @@ def region_context_text(spark: SparkSession, data_dir: str, as_of: str = default
     next-day forecast and problem buildings, as of ``as_of``."""
     registry = read_table(spark, data_dir, "house_registry")
     status = read_table(spark, data_dir, "house_status")
-    top = _top(spark, data_dir, as_of)
+    # The newest events feed two sections; they are stored once.
+    top = write_table(_top(spark, data_dir, as_of), "region_top_recent_incidents")
     next_day = fc.forecast_next_day(read_table(spark, data_dir, "consumption_forecast"), registry, as_of)
     return rp.region_context_text(
         region, sv.region_counters(status, registry), rp.region_incident_lines(top.select(*TOP_COLUMNS)),
