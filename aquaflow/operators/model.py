@@ -32,6 +32,8 @@ LOG_SCHEMA = T.StructType([T.StructField("model_name", T.StringType()),
                            T.StructField("date_relearn", T.DateType()),
                            T.StructField("status_relearn", T.StringType())])
 FORECAST_COLUMNS = ["id_house", "ds", "yhat", "yhat_lower", "yhat_upper"]
+#: Days of history the profile is trained on.
+TRAIN_DAYS = 14
 
 
 def default_model_name(now: dt.datetime) -> str:
@@ -67,7 +69,15 @@ def _weekend(ts: Column) -> Column:
     return F.dayofweek(ts).isin(1, 7)
 
 
-def train_profile(series: DataFrame, cutoff: str | dt.datetime, train_days: int = 14,
+def training_window(series: DataFrame, cutoff: str | dt.datetime, train_days: int = TRAIN_DAYS) -> DataFrame:
+    """The series rows the profile is trained on: ``train_days`` days before
+    ``cutoff``."""
+    cut = parse_ts(cutoff)
+    ts = F.col("time_5min")
+    return series.filter((ts >= ts_literal(cut - dt.timedelta(days=train_days))) & (ts < ts_literal(cut)))
+
+
+def train_profile(series: DataFrame, cutoff: str | dt.datetime, train_days: int = TRAIN_DAYS,
                   eligible_days: int = 7, min_readings: int = 288) -> tuple[DataFrame, DataFrame]:
     """Fit the per-building shape, level and band.
 

@@ -56,8 +56,10 @@ def forecast_retrain(spark: SparkSession, data_dir: str, cutoff: str = defaults.
     name = model_name or md.default_model_name(md.parse_ts(now))
     append_log(md.log_row(spark, now, name, "started"), log)
     try:
+        # The training slice feeds several aggregations; it is stored once.
         series = series_ops.house_series(read_table(spark, data_dir, "water_readings"))
-        shape, stats = md.train_profile(series, cutoff)
+        window = write_table(md.training_window(series, cutoff), "forecast_training_series")
+        shape, stats = md.train_profile(window, cutoff)
         result = write_table(md.forecast_profile(shape, stats, cutoff, horizon_end), "forecast_model")
     except Exception:
         append_log(md.log_row(spark, now, name, "failed"), log)
