@@ -105,3 +105,22 @@ def test_incident_durations_golden(spark):
             None if r.ended_at is None else int((r.ended_at - t0).total_seconds() // 300) + 1,
             r.duration_hours) for r in rows]
     assert got == [(7, 11, 20 / 60), (12, 16, 20 / 60)]
+
+
+def test_timeline_window_edges(spark):
+    # Made-up events of one building: an incident start exactly on an hour.
+    t0 = dt.datetime(2026, 1, 1)
+    ev = spark.createDataFrame(
+        [(1, t0 + dt.timedelta(hours=5), 0.2, 1, "x")],
+        "id_house long, time_5min timestamp_ntz, diffr_prcnt_1h double, type_incdnt int, comment_incdnt string")
+    registry = spark.createDataFrame([(1, 100)], "id_house long, unom long")
+    rows = health.health_timeline(ev, registry, t0 + dt.timedelta(hours=1), t0 + dt.timedelta(days=10)) \
+        .orderBy("as_of").collect()
+    # Red from the hour of the start (window ends are included) until the
+    # start leaves the 120-hour window one hour after as_of - 120 h = start.
+    assert [(r.as_of, r.house_health, r.previous_health) for r in rows] == [
+        (t0 + dt.timedelta(hours=5), "Red", "Green"),
+        (t0 + dt.timedelta(hours=126), "Green", "Red")]
+    # The same answers from the single-time traffic light.
+    at = lambda h: health.traffic_light(ev, registry, t0 + dt.timedelta(hours=h)).collect()[0].house_health
+    assert (at(4), at(5), at(125), at(126)) == ("Green", "Red", "Red", "Green")
