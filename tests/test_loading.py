@@ -129,3 +129,15 @@ def test_registry_csv_reader(spark):
     rows = rg.read_registry_csv(spark, path).collect()
     assert sorted(r.unom for r in rows) == ["3000001", "3000002"]
     assert [r.district for r in rows if r.unom == "3000001"] == ["Кленовая Роща"]
+
+
+def test_upsert_any_split_instant(spark, sf001):
+    raw = read_table(spark, sf001, "water_readings")
+    full = rd.current_rows_with_versions(raw).drop("n_versions")
+    for split_at in ("2026-03-05 00:00:00", "2026-03-20 12:00:00"):
+        split = F.lit(split_at).cast("timestamp_ntz")
+        table = os.path.join(tempfile.mkdtemp(prefix="aquaflow-upsert-"), "clean")
+        rd.write_clean(rd.current_rows_with_versions(raw.filter(F.col("received_at") < split))
+                       .drop("n_versions"), table, replace_all=True)
+        merged = loading.readings_upsert(spark, table, raw.filter(F.col("received_at") >= split))
+        assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
