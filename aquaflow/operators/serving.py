@@ -78,33 +78,51 @@ def house_list(status: DataFrame, registry: DataFrame, region: str) -> DataFrame
     return house_list_rows(status_with_registry(status, registry), region).select(*LIST_COLUMNS)
 
 
-def house_list_by_colour(status: DataFrame, registry: DataFrame, region: str,
-                         colour: str | None = None, label: str | None = None) -> DataFrame:
-    """The list filtered by colour (red/yellow/green on stored health, in_work
-    on open statuses) and by incident label ('Статус не задан' = no status)."""
-    rows = house_list_rows(status_with_registry(status, registry), region)
-    if colour is not None:
+def _filtered(rows: DataFrame, colour: str | None, label: str | None, search: str | None) -> DataFrame:
+    """Rows that pass every given filter; an absent or empty one lets all pass."""
+    if colour:
         if colour not in COLOURS:
             raise ValueError(f"colour must be one of {COLOURS}, got {colour!r}")
         if colour == "in_work":
             rows = rows.filter(F.col("status_incident").isin(*params.OPEN_STATUSES))
         else:
             rows = rows.filter(F.col("house_health") == colour.capitalize())
-    if label is not None:
+    if label:
         stored = label_to_status(label)
-        rows = rows.filter(F.col("status_incident").isNull() if stored is None
-                           else F.col("status_incident") == stored)
-    return rows.select(*LIST_COLUMNS)
+        rows = rows.filter(F.col("status_incident").isNull() if stored is None else F.col("status_incident") == stored)
+    if search:
+        found = [F.coalesce(F.col(c).ilike(f"%{search}%"), F.lit(False)) for c in ("_simple", "_full")]
+        rows = rows.filter(found[0] | found[1])
+    return rows
+
+
+def house_list_by_colour(status: DataFrame, registry: DataFrame, region: str,
+                         colour: str | None = None, label: str | None = None) -> DataFrame:
+    """The list filtered by colour (red/yellow/green on stored health, in_work
+    on open statuses) and by incident label ('Статус не задан' = no status)."""
+    return _filtered(house_list_rows(status_with_registry(status, registry), region), colour, label, None).select(*LIST_COLUMNS)
 
 
 def house_list_search(status: DataFrame, registry: DataFrame, region: str, search: str) -> DataFrame:
     """List items whose short or full address contains ``search``, ignoring
     case; '%' and '_' in the search text act as wildcards."""
-    rows = house_list_rows(status_with_registry(status, registry), region)
-    pattern = f"%{search}%"
-    hit = F.coalesce(F.col("_simple").ilike(pattern), F.lit(False)) | \
-        F.coalesce(F.col("_full").ilike(pattern), F.lit(False))
-    return rows.filter(hit).select(*LIST_COLUMNS)
+    return _filtered(house_list_rows(status_with_registry(status, registry), region), None, None, search).select(*LIST_COLUMNS)
+
+
+def house_list_page(status: DataFrame, registry: DataFrame, region: str, colour: str | None = None, label: str | None = None,
+                    search: str | None = None, sort: str = "address", descending: bool = False,
+                    collation: str = "ru") -> DataFrame:
+    """The list page's whole request: all filters together, sorted by a column.
+
+    Registry numbers sort as numbers and other columns as Russian text; ties go
+    by numeric building id in either direction.
+    """
+    if sort not in LIST_COLUMNS:
+        raise ValueError(f"sort must be one of {LIST_COLUMNS}, got {sort!r}")
+    rows = _filtered(house_list_rows(status_with_registry(status, registry), region), colour, label, search).select(*LIST_COLUMNS)
+    key = F.col(sort).cast("bigint") if sort in ("unom", "house_id") else F.collate(sort, collation)
+    order = key.desc_nulls_last() if descending else key.asc_nulls_first()
+    return global_position(rows, [order, F.col("house_id").cast("bigint").asc()]).select("position", *LIST_COLUMNS)
 
 
 def house_list_sort(status: DataFrame, registry: DataFrame, region: str, collation: str = "ru") -> DataFrame:
@@ -209,4 +227,4 @@ def export_house_list_csv(items: DataFrame, path: str, by: str = "address", asce
     """
     ordered = sort_house_list(items, by, ascending)
     (ordered.orderBy("position").select(*[F.col(c).alias(h) for c, h in EXPORT_HEADERS])
-     .write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path))
+     .write.mode("overwrite").option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(path))

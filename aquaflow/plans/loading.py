@@ -8,8 +8,7 @@ from pyspark.sql import types as T
 
 from aquaflow.operators import quality
 from aquaflow.plans import defaults
-from aquaflow.plans.store import write_table
-from aquaflow.session import checkpoint_root, table_path
+from aquaflow.plans.store import new_run_path, write_table
 from aquaflow.sources import readings as rd
 from aquaflow.sources import registry as rg
 from aquaflow.sources.tables import read_stored, read_table, table_location
@@ -37,15 +36,16 @@ def readings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     A full load rebuilds the whole table, so a rerun replaces every day
     instead of appending; later batches merge day by day (readings_upsert)."""
     clean = rd.current_rows_with_versions(read_table(spark, data_dir, "water_readings"))
-    path = table_path(spark, "readings_clean")
-    rd.write_clean(clean, path, replace_all=True)
-    return spark.read.parquet(path).select(*rd.CLEAN_COLUMNS, "n_versions")
+    path = new_run_path(spark, "readings_clean")
+    stored = rd.with_day(clean)
+    stored.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    return spark.read.schema(stored.schema).parquet(path).select(*rd.CLEAN_COLUMNS, "n_versions")
 
 
 def readings_upsert(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Merge a batch of raw rows into the stored clean table at ``table``
     (days touched by the batch are rewritten); returns the merged table."""
-    merged = rd.upsert_batch(spark, table, batch, f"{checkpoint_root(spark)}/staging")
+    merged = rd.upsert_batch(spark, table, batch)
     return merged.select(*rd.CLEAN_COLUMNS)
 
 

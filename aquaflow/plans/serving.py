@@ -74,12 +74,19 @@ def option_search(spark: SparkSession, data_dir: str, term: str = "ЯНТАР")
     return sv.option_search(sv.house_options(_registry(spark, data_dir)), term)
 
 
+def house_list_page(spark: SparkSession, data_dir: str, colour: str | None = "green", label: str | None = "В работе",
+                    search: str | None = "кленовая", sort: str = "unom", descending: bool = True,
+                    region: str = defaults.DISTRICT) -> DataFrame:
+    """One request of the list page: colour, label, address text and sort order."""
+    return sv.house_list_page(_status(spark, data_dir), _registry(spark, data_dir), region, colour, label, search, sort, descending)
+
+
 def house_list_export(spark: SparkSession, data_dir: str, by: str = "address", ascending: bool = True,
                       region: str = defaults.DISTRICT) -> DataFrame:
     """Export the building list as CSV (below the table root) and return the
     exported rows as read back from the files."""
-    from aquaflow.session import table_path
-    path = table_path(spark, "house_list_export")
+    from aquaflow.plans.store import new_run_path
+    path = new_run_path(spark, "house_list_export")
     sv.export_house_list_csv(sv.house_list(_status(spark, data_dir), _registry(spark, data_dir), region),
                              path, by, ascending)
-    return spark.read.option("header", True).option("encoding", "UTF-8").csv(path)
+    return spark.read.option("header", True).option("encoding", "UTF-8").option("escape", '"').csv(path)

@@ -3,32 +3,44 @@
 Writing a stage and reading it back cuts the lineage: a lost executor then
 recomputes from the stored table instead of from the raw telemetry, and later
 stages scan the stored columns with pushed-down filters.
+
+Every write takes a folder of its own, so jobs that run at the same time don't
+meet, and rows returned by an earlier run stay readable.  No job deletes old
+runs; :func:`read_written` finds the newest complete one.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aquaflow.session import table_path
 
 
-def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as table ``name`` and return the stored table.
+def new_run_path(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's version of table ``name``; later runs sort last."""
+    return f"{table_path(spark, name)}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def write_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new version of table ``name`` and return the stored rows."""
+    path = new_run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
-    ``overwrite`` replaces the table, so a rerun never appends twice.  With
-    ``partition_by`` the overwrite is dynamic: only the partitions present in
-    ``df`` are replaced.
-    """
-    spark = df.sparkSession
-    path = table_path(spark, name)
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-    return spark.read.parquet(path)
+def _complete_runs(spark: SparkSession, name: str) -> list[str]:
+    """Folders of the table's finished runs, oldest first."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path(spark, name)}/run-*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(f.getPath().getParent().toString() for f in found or ())
 
 
 def read_written(spark: SparkSession, name: str) -> DataFrame:
-    """Read a table written earlier by :func:`write_table`."""
-    return spark.read.parquet(table_path(spark, name))
+    """The newest complete version of a table written by :func:`write_table`."""
+    runs = _complete_runs(spark, name)
+    if not runs:
+        raise FileNotFoundError(f"no complete run of table {name}")
+    return spark.read.parquet(runs[-1])

@@ -9,14 +9,11 @@ carried over unchanged.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaflow.operators import differences, series as series_ops
 from aquaflow.plans.store import write_table
-from aquaflow.session import checkpoint_root
 from aquaflow.sources import readings as rd
 
 
@@ -36,9 +33,7 @@ def replace_house_readings(spark: SparkSession, table_path: str, corrections: Da
     kept = (stored.join(days, "day", "left_semi").join(chosen, "id_house", "left_anti")
             .select(*rd.CLEAN_COLUMNS))
     replaced = kept.unionByName(series_ops.current_meter_rows(corrections).select(*rd.CLEAN_COLUMNS))
-    staged = f"{checkpoint_root(spark)}/staging/replace-{uuid.uuid4().hex}"
-    rd.write_clean(replaced, staged)
-    rd.write_clean(rd.read_clean(spark, staged).drop("day"), table_path)
+    rd.write_clean(replaced, table_path, days)
     current = (rd.read_clean(spark, table_path).join(chosen, "id_house", "left_semi")
                .select("id_house", "meter_id", "time_5min", "water_consumption", "water_hot", "received_at"))
     series = write_table(series_ops.building_series(current), "replaced_house_series")

@@ -138,6 +138,6 @@ def test_upsert_any_split_instant(spark, sf001):
         split = F.lit(split_at).cast("timestamp_ntz")
         table = os.path.join(tempfile.mkdtemp(prefix="aquaflow-upsert-"), "clean")
         rd.write_clean(rd.current_rows_with_versions(raw.filter(F.col("received_at") < split))
-                       .drop("n_versions"), table, replace_all=True)
+                       .drop("n_versions"), table)
         merged = loading.readings_upsert(spark, table, raw.filter(F.col("received_at") >= split))
         assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0

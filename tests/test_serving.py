@@ -115,3 +115,15 @@ def test_export_round_trip(spark, sample, tmp_path):
     assert back.columns == ["УНОМ", "Адрес", "Текущий статус"]
     expected = {(r.unom, r.address, r.incident_status) for r in items.collect()}
     assert {tuple(r) for r in back.collect()} == expected
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_list_page_joins_all_filters(spark, sf001, descending):
+    page = serving.house_list_page(spark, sf001, "green", "В работе", "КЛЕНОВАЯ", "unom", descending).orderBy("position").collect()
+    both = serving.house_list_by_colour(spark, sf001, colour="green", label="В работе").collect()
+    found = {r.house_id for r in serving.house_list_search(spark, sf001, search="кленовая").collect()}
+    assert {r.house_id for r in page} == {r.house_id for r in both} & found
+    assert [r.position for r in page] == list(range(1, len(page) + 1))
+    sign = -1 if descending else 1
+    keys = [(sign * int(r.unom), int(r.house_id)) for r in page]
+    assert keys == sorted(keys)
