@@ -3,10 +3,13 @@
 A row counts only if it arrives (received_at) at most ``grace_hours`` after
 its hour has ended; later rows are dropped by an explicit filter.  The
 stream arrives in received_at order and no row arrives before its own
-interval, so an accepted row's hour ends no earlier than the newest
-interval seen minus ``grace_hours``: a watermark on the interval time with
-that delay (plus one interval of margin) never drops a row the rule
-accepts, and an hour is final once the watermark passes its end.
+interval, so an accepted row's hour ends at most ``grace_hours`` before the
+newest interval seen, and the row itself may be an hour older than that end.
+A watermark on the interval time that waits ``grace_hours`` and that hour
+(plus one interval) never drops a row the rule accepts, and an hour is final
+once the watermark passes its end.  A row whose interval lies after its own
+arrival comes from a clock ahead of time; it would move the watermark for all
+meters, so it doesn't count.
 
 Three chained event-time aggregations, all built-in and kept in state only
 until final: current row per meter interval (latest received_at, ties by
@@ -46,9 +49,10 @@ def current_meter_rows_stream(watermarked: DataFrame) -> DataFrame:
 
 def hourly_rollup_stream(stream: DataFrame, grace_hours: int = 2) -> DataFrame:
     """Streaming DataFrame of final hourly rows (append mode)."""
-    kept = (stream.filter(accepted_within(grace_hours) | is_heartbeat())
+    on_time = accepted_within(grace_hours) & (F.col("time_5min") <= F.col("received_at"))
+    kept = (stream.filter(on_time | is_heartbeat())
             .withColumn("event_time", event_time("time_5min"))
-            .withWatermark("event_time", watermark_delay(grace_hours))
+            .withWatermark("event_time", watermark_delay(grace_hours + 1))
             .transform(drop_heartbeats))
     current = (current_meter_rows_stream(kept)
                .select("event_time", "time_5min", "id_house", exact("water_consumption").alias("c"),

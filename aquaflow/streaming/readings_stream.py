@@ -17,20 +17,18 @@ from aquaflow.sources import readings as rd
 from aquaflow.streaming.sources import is_heartbeat, run_to_end
 
 
-def start_ingest(stream: DataFrame, table_path: str, checkpoint: str, staging_root: str,
-                 available_now: bool = True):
+def start_ingest(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
     """Start the ingest query; returns the StreamingQuery."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.filter(~is_heartbeat())
-        rd.upsert_batch(batch.sparkSession, table_path, rows, staging_root)
+        rd.upsert_batch(batch.sparkSession, table_path, rows)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def readings_stream_ingest(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str,
-                           staging_root: str) -> DataFrame:
+def readings_stream_ingest(spark: SparkSession, stream: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Run the ingest over everything available and return the clean table."""
-    run_to_end(start_ingest(stream, table_path, checkpoint, staging_root))
+    run_to_end(start_ingest(stream, table_path, checkpoint))
     return rd.read_clean(spark, table_path).select(*rd.CLEAN_COLUMNS)
