@@ -32,8 +32,6 @@ LOG_SCHEMA = T.StructType([T.StructField("model_name", T.StringType()),
                            T.StructField("date_relearn", T.DateType()),
                            T.StructField("status_relearn", T.StringType())])
 FORECAST_COLUMNS = ["id_house", "ds", "yhat", "yhat_lower", "yhat_upper"]
-#: Days of history the profile is trained on.
-TRAIN_DAYS = 14
 
 
 def default_model_name(now: dt.datetime) -> str:
@@ -69,16 +67,12 @@ def _weekend(ts: Column) -> Column:
     return F.dayofweek(ts).isin(1, 7)
 
 
-def training_window(series: DataFrame, cutoff: str | dt.datetime, train_days: int = TRAIN_DAYS) -> DataFrame:
-    """The series rows the profile is trained on: ``train_days`` days before
-    ``cutoff``."""
-    cut = parse_ts(cutoff)
-    ts = F.col("time_5min")
-    return series.filter((ts >= ts_literal(cut - dt.timedelta(days=train_days))) & (ts < ts_literal(cut)))
+def training_window(series: DataFrame, cutoff: str | dt.datetime) -> DataFrame:
+    """The series rows the profile is trained on: all before ``cutoff``."""
+    return series.filter(F.col("time_5min") < ts_literal(parse_ts(cutoff)))
 
 
-def train_profile(series: DataFrame, cutoff: str | dt.datetime, train_days: int = TRAIN_DAYS,
-                  eligible_days: int = 7, min_readings: int = 288) -> tuple[DataFrame, DataFrame]:
+def train_profile(series: DataFrame, cutoff: str | dt.datetime, eligible_days: int = 7, min_readings: int = 288) -> tuple[DataFrame, DataFrame]:
     """Fit the per-building shape, level and band.
 
     Buildings qualify with at least ``min_readings`` non-null cold readings in
@@ -89,8 +83,7 @@ def train_profile(series: DataFrame, cutoff: str | dt.datetime, train_days: int
     cut = parse_ts(cutoff)
     end = ts_literal(cut)
     ts = F.col("time_5min")
-    train = (series.filter((ts >= ts_literal(cut - dt.timedelta(days=train_days))) & (ts < end)
-                           & F.col("water_consumption").isNotNull())
+    train = (series.filter((ts < end) & F.col("water_consumption").isNotNull())
              .select("id_house", _weekend(ts).alias("weekend"), _slot(ts).alias("slot"),
                      (ts >= ts_literal(cut - dt.timedelta(days=1))).alias("last_day"),
                      (ts >= ts_literal(cut - dt.timedelta(days=eligible_days))).alias("recent"),

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,28 +19,35 @@ LOG_TABLE = "retrain_log"
 
 
 def _stored_log(spark: SparkSession, data_dir: str) -> str:
-    """Path of the stored log, seeded from the data folder's log on first use."""
-    path = table_path(spark, LOG_TABLE)
+    """Path of the stored log of a data folder, which starts with that folder's
+    own log; every entry has a folder below it, so writers never meet."""
+    path = table_path(spark, f"{LOG_TABLE}-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}")
     try:
-        spark.read.parquet(path).schema
-    except AnalysisException:
-        read_table(spark, data_dir, "retrain_log").write.mode("overwrite").parquet(path)
+        spark.read.schema(md.LOG_SCHEMA).parquet(f"{path}/entry-0")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        read_table(spark, data_dir, "retrain_log").select(*md.LOG_SCHEMA.fieldNames()).write.mode("ignore").parquet(f"{path}/entry-0")
     return path
 
 
 def append_log(row: DataFrame, path: str) -> None:
     """Append rows to the stored retraining log."""
-    row.select("model_name", "date_relearn", "status_relearn").write.mode("append").parquet(path)
+    row.select(*md.LOG_SCHEMA.fieldNames()).write.parquet(f"{path}/entry-{uuid.uuid4().hex}")
+
+
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of the stored retraining log."""
+    return spark.read.schema(md.LOG_SCHEMA).parquet(f"{path}/entry-*")
 
 
 def retrain_log_append(spark: SparkSession, data_dir: str, model_name: str | None = None,
                        status: str | None = None, now: str = defaults.RETRAIN_NOW) -> DataFrame:
-    """Record the start of a retraining run: the stored log becomes the data
-    folder's log plus one new row, which is returned with it."""
-    path = table_path(spark, LOG_TABLE)
-    read_table(spark, data_dir, "retrain_log").write.mode("overwrite").parquet(path)
+    """Record the start of a retraining run: one row is added to the stored
+    log, which keeps the rows of all earlier runs; returns the log."""
+    path = _stored_log(spark, data_dir)
     append_log(md.log_row(spark, now, model_name, status), path)
-    return spark.read.parquet(path)
+    return read_log(spark, path)
 
 
 def retrain_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,12 @@ def test_forecast_beats_naive_and_covers(spark, request, folder):
     s = series.house_series(read_table(spark, data_dir, "water_readings"))
     q = md.forecast_quality(fc, s).collect()[0]
     assert q.mae_model <= q.mae_naive and q.coverage >= 0.7
-    log = spark.read.parquet(model._stored_log(spark, data_dir)).collect()
+    log = model.read_log(spark, model._stored_log(spark, data_dir)).collect()
     statuses = [r.status_relearn for r in log if r.model_name == "model_20260320_123456"]
     assert "started" in statuses and "success" in statuses
+
+
+def test_log_keeps_rows_of_earlier_runs(spark, sf0001):
+    before = {tuple(r) for r in model.retrain_log_append(spark, sf0001, model_name="first").collect()}
+    after = {tuple(r) for r in model.retrain_log_append(spark, sf0001, model_name="second").collect()}
+    assert before < after and {r[0] for r in after - before} == {"second"}

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from aquaflow.plans import monitoring, reports, reports_sql
+from aquaflow.plans import serving, monitoring, reports, reports_sql
 from aquaflow.plans import forecasting
 from tests.compare import assert_same_rows, duck_rows
 
@@ -63,4 +63,7 @@ def test_context_texts(spark, sf001):
     assert len({r.id_house for r in houses}) == len(houses) > 0
     assert all(r.text.startswith("Адрес: ") and "История инцидентов:" in r.text for r in houses)
     region = reports.region_context_text(spark, sf001).collect()
-    assert len(region) == 1 and "Дома с проблемами:" in region[0].text
+    counters = serving.region_counters(spark, sf001).first()
+    assert len(region) == 1 and f"наблюдением — {counters.total_houses}." in region[0].text
+    assert f"Тревога: {counters.red}; внимание: {counters.yellow}; норма: {counters.green}. Открытых работ: {counters.in_work}." in region[0].text
+    assert all(r.line in region[0].text for r in serving.problem_houses_a(spark, sf001).collect())
