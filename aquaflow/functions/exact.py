@@ -25,8 +25,8 @@ def _col(c: Column | str) -> Column:
 
 
 def exact(c: Column | str) -> Column:
-    """The reading as a whole number of 1e-9 m³ (bigint)."""
-    return F.rint(_col(c) * F.lit(float(UNITS))).cast("bigint")
+    """The reading as a whole number of 1e-9 m³ (bigint); NaN counts as null."""
+    return F.rint(F.nanvl(_col(c).cast("double"), F.lit(None).cast("double")) * F.lit(float(UNITS))).cast("bigint")
 
 
 def exact_sum(c: Column | str) -> Column:
