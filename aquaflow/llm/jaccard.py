@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from aquaflow.llm.links import components
 from aquaflow.llm.shared import stored
 from aquaflow.llm.textbytes import byte_array, mix, ragged, shingles, steps
+from aquaflow.session import importable_on_workers
 
 #: Seeds of the global orders; the first one deals the sets out.
 ORDERS = (0, 1, 2)
@@ -28,6 +29,8 @@ ORDERS = (0, 1, 2)
 MORE = 8
 #: 64-bit words of a set's parity bits.
 PARITY = 16
+#: Sets from this size on also have wide parity bits, so that long texts stay apart too.
+LONG, WIDE = 800, 512
 #: Sets of one n-gram that are compared in one place; larger groups are cut in blocks.
 BLOCK = 2048
 STEP_PAIRS = 1 << 20
@@ -45,10 +48,10 @@ def first_tokens(tokens: np.ndarray, order: int, count: int) -> np.ndarray:
     return tokens[np.argpartition(mix(tokens, order + 11), count - 1)[:count]]
 
 
-def parity_bits(tokens: np.ndarray) -> np.ndarray:
+def parity_bits(tokens: np.ndarray, size: int = PARITY) -> np.ndarray:
     """Bits that tell apart sets: each n-gram flips one, so two sets differ in at
     least as many n-grams as bits."""
-    flips = np.bincount((tokens >> np.uint64(54)).astype(np.int64) % (64 * PARITY), minlength=64 * PARITY) & 1
+    flips = np.bincount((tokens >> np.uint64(40)).astype(np.int64) % (64 * size), minlength=64 * size) & 1
     return np.packbits(flips.astype(np.uint8)).view(np.uint64)
 
 
@@ -159,11 +162,12 @@ def _full_sets(docs: DataFrame, chosen: DataFrame, words: int, percent: int) ->
                           for k in ORDERS]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[a:b], batch.column(1)[a:b], pa.array([len(s) for s in sets], pa.int64()),
-                     ragged(sets, pa.int64()), *firsts, ragged([parity_bits(s) for s in sets], pa.int64())],
-                    ["set_id", "typical", "n", "tokens", *(f"first{k}" for k in ORDERS), "bits"])
+                     ragged(sets, pa.int64()), *firsts, ragged([parity_bits(s) for s in sets], pa.int64()),
+                     ragged([parity_bits(s, WIDE) if len(s) >= LONG else s[:0] for s in sets], pa.int64())],
+                    ["set_id", "typical", "n", "tokens", *(f"first{k}" for k in ORDERS), "bits", "wide"])
 
     return texts.mapInArrow(run, "set_id long, typical double, n long, tokens array<long>, "
-                            + ", ".join(f"first{k} array<long>" for k in ORDERS) + ", bits array<long>")
+                            + ", ".join(f"first{k} array<long>" for k in ORDERS) + ", bits array<long>, wide array<long>")
 
 
 def _may_link(n: Column, m: Column, differing: Column, percent: int) -> Column:
@@ -177,9 +181,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     def side(name, *columns):
         return sets.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
 
-    differing = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    pairs = (pairs.join(side("a", "n", "bits"), "a").join(side("b", "n", "bits"), "b")
-             .where(_may_link(F.col("n_a"), F.col("n_b"), differing, percent)).select("a", "b"))
+    def differing(bits):
+        flips = F.zip_with(f"{bits}_a", f"{bits}_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+        return F.aggregate(flips, F.lit(0), lambda so_far, x: so_far + F.coalesce(x, F.lit(0)))
+
+    both_long = (F.size("wide_a") > 0) & (F.size("wide_b") > 0)
+    pairs = (pairs.join(side("a", "n", "bits", "wide"), "a").join(side("b", "n", "bits", "wide"), "b")
+             .where(_may_link(F.col("n_a"), F.col("n_b"), F.when(both_long, differing("wide")).otherwise(differing("bits")), percent))
+             .select("a", "b"))
     others = [f"first{k}" for k in ORDERS[1:]]
     pairs = pairs.join(side("a", "tokens", *others), "a").join(side("b", "tokens", *others), "b")
     for c in others:
@@ -253,6 +262,7 @@ def _unlinked_pairs(postings: DataFrame, percent: int) -> DataFrame:
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, ``text_key``, ``n`` and ``component`` of every row: a number
     that linked rows share; rows without shingles have a null one."""
+    importable_on_workers(docs.sparkSession)
     sets = stored(token_sets(docs, words, percent), "shingle-sets")
     chosen = stored(_partnered(sets, percent), "partnered-sets")
     full = stored(_full_sets(docs, chosen, words, percent), "full-sets")
