@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from aquaflow.llm.encoding import encoder, packed
 from aquaflow.llm.shared import NewFile, file_system, new_folder, stored
+from aquaflow.session import importable_on_workers
 
 MAGIC = b"IDPLANE1"
 CHUNK_IDS = 1 << 16
@@ -187,6 +188,7 @@ def _read(files: DataFrame, schema: str, value) -> DataFrame:
                                            pa.array(n, pa.int64()), pa.array(values, kind)],
                                           ["doc_id", "start", "n_tokens", schema.split(", ")[-1].split()[0]])
 
+    importable_on_workers(files.sparkSession)
     files = _with_starts(files)
     return files.repartition(max(1, files.count()), "part").mapInArrow(read, schema)
 
