@@ -7,8 +7,9 @@ each of several orders; what is left is compared in full.
 
 Groups of copies need no pairs of all their members.  Equal sets are one set.
 Sets that share too few of their first n-grams with any other set drop out.
-The rest is first tied to the most typical set of each group; only pairs that
-this leaves in different components are looked at one by one.
+The rest is first tied to the most typical set of each group and then to its
+nearest sets; only pairs that this leaves in different components are looked
+at one by one.
 """
 
 from __future__ import annotations
@@ -197,9 +198,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.where(100 * both >= percent * (F.size("tokens_a") + F.size("tokens_b") - both)).select("a", "b").distinct()
 
 
-def _unlinked_pairs(postings: DataFrame, percent: int) -> DataFrame:
+def _unlinked_pairs(postings: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of sets in different components that share an n-gram and pass the
-    filters on sizes and parity bits.
+    filters on sizes and parity bits; with ``nearest`` only each set's pair with
+    the fewest differing bits.
 
     ``postings`` has ``token``, ``set_id``, ``component``, ``n`` and ``bits``.
     Blocks of a large group meet in pairs, each in a place of its own.
@@ -232,7 +234,14 @@ def _unlinked_pairs(postings: DataFrame, percent: int) -> DataFrame:
             left, right = left[keep], right[keep]
             differing = np.bitwise_count(bits[left] ^ bits[right]).sum(1, dtype=np.int64)
             keep = differing * (100 + percent) <= (n[left] + n[right]) * (100 - percent)
-            yield np.minimum(ids[left[keep]], ids[right[keep]]), np.maximum(ids[left[keep]], ids[right[keep]])
+            left, right, differing = left[keep], right[keep], differing[keep]
+            if nearest and len(left):
+                one, other = np.concatenate([left, right]), np.concatenate([right, left])
+                order = np.lexsort((ids[other], np.concatenate([differing, differing]), one))
+                one, other = one[order], other[order]
+                best = np.concatenate([[True], one[1:] != one[:-1]])
+                left, right = one[best], other[best]
+            yield np.minimum(ids[left], ids[right]), np.maximum(ids[left], ids[right])
             a = b
 
     def run(batches):
@@ -259,6 +268,15 @@ def _unlinked_pairs(postings: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(run, "a long, b long").distinct())
 
 
+def _open_postings(full: DataFrame, groups: DataFrame) -> DataFrame:
+    """First n-grams that sets of different components share, with those sets."""
+    part = full.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
+        "set_id", F.coalesce("component", "set_id").alias("component"), F.explode(f"first{ORDERS[0]}").alias("token"))
+    part = stored(part, "first-shingles")
+    mixed = part.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("token")
+    return part.join(mixed, "token").join(full.select("set_id", "n", "bits"), "set_id")
+
+
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id``, ``text_key``, ``n`` and ``component`` of every row: a number
     that linked rows share; rows without shingles have a null one."""
@@ -274,14 +292,10 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
             .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = stored(_verified(tied, full, percent), "links-to-hubs")
     groups = components(links)
-
-    part = full.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-        "set_id", F.coalesce("component", "set_id").alias("component"), F.explode(f"first{ORDERS[0]}").alias("token"))
-    part = stored(part, "first-shingles")
-    mixed = part.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("token")
-    open_ = part.join(mixed, "token").join(full.select("set_id", "n", "bits"), "set_id")
-    more = _verified(_unlinked_pairs(open_, percent), full, percent)
-    groups = components(links.unionByName(more))
+    for nearest in (True, False):
+        more = _verified(_unlinked_pairs(_open_postings(full, groups), percent, nearest), full, percent)
+        links = stored(links.unionByName(more), "links")
+        groups = components(links)
 
     named = sets.select("doc_id", "text_key", "n", "set_id").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     return named.select("doc_id", "text_key", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("component"))
