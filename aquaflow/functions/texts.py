@@ -68,3 +68,8 @@ def two_decimals(x: Column | str) -> Column:
     batches."""
     importable_on_workers(SparkSession.active())
     return _two_decimals_batch(_col(x))
+
+
+def one_decimal(value: Column) -> Column:
+    """A number with one decimal after a point; a dash where there is none."""
+    return F.when(value.isNull(), F.lit("—")).otherwise(F.format_string("%.1f", value))

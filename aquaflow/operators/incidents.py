@@ -116,3 +116,16 @@ def incident_events(flags: DataFrame) -> DataFrame:
             .filter(F.col("type_incdnt").isNotNull())
             .withColumn("comment_incdnt", event_comment())
             .select(*EVENT_COLUMNS))
+
+
+def incident_revisions(known: DataFrame, final: DataFrame) -> DataFrame:
+    """Events as they were known at some time against those that hold once late
+    and corrected readings are in: 'confirmed', 'retyped', 'retracted' (a
+    false alarm) or 'added' (missed until then)."""
+    key = ["id_house", "time_5min"]
+    before, after = F.col("type_known"), F.col("type_final")
+    revision = (F.when(after.isNull(), "retracted").when(before.isNull(), "added")
+                .when(before == after, "confirmed").otherwise("retyped"))
+    return (known.select(*key, F.col("type_incdnt").alias("type_known"))
+            .join(final.select(*key, F.col("type_incdnt").alias("type_final")), key, "full_outer")
+            .select(*key, "type_known", "type_final", revision.alias("revision")))

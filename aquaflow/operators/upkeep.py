@@ -12,13 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def clone_rows(rows: DataFrame, mapping: DataFrame, key: str = "id_house") -> DataFrame:
-    """Copies of the rows of each source key under its new key, added to the
-    rows.  ``mapping`` has columns ``source`` and ``target`` (one row per
-    copy); it is joined, not looped over, so any number of copies works."""
+def copied_rows(rows: DataFrame, mapping: DataFrame, key: str = "id_house") -> DataFrame:
+    """The rows of each source key under its new key.  ``mapping`` has columns
+    ``source`` and ``target`` (one row per copy); it is joined, not looped
+    over, so any number of copies works."""
     copies = (rows.join(mapping.select(F.col("source").alias(key), "target"), key, "inner")
               .withColumn(key, F.col("target")).drop("target"))
-    return rows.unionByName(copies.select(*rows.columns))
+    return copies.select(*rows.columns)
+
+
+def clone_rows(rows: DataFrame, mapping: DataFrame, key: str = "id_house") -> DataFrame:
+    """The rows and the copies that :func:`copied_rows` makes of them."""
+    return rows.unionByName(copied_rows(rows, mapping, key))
 
 
 def update_columns(table: DataFrame, changes: DataFrame, key: str | list[str]) -> DataFrame:

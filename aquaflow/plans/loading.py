@@ -94,3 +94,10 @@ def table_column_list(spark: SparkSession, data_dir: str, tables: list[str] | No
                            T.StructField("n_columns", T.IntegerType())])
     return spark.createDataFrame(rows, schema)
 
+
+def registry_refresh(spark: SparkSession, data_dir: str, district: str = defaults.DISTRICT) -> DataFrame:
+    """Keyed building table after a new registry import (written); import rows
+    that can't be used are written to a table of their own with the reason."""
+    clean = write_table(rg.registry_import(read_stored(spark, data_dir, "registry_raw"), district), "registry_clean")
+    write_table(rg.set_aside(clean), "registry_set_aside")
+    return write_table(rg.refresh_keyed(read_table(spark, data_dir, "house_registry"), clean), "registry_keyed")

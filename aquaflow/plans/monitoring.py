@@ -9,8 +9,9 @@ version) and returns the stored rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aquaflow.operators import differences, health, incidents, recent, series as series_ops
+from aquaflow.operators import differences, health, incidents, quality, recent, series as series_ops
 from aquaflow.plans import defaults
 from aquaflow.plans.store import write_table
 from aquaflow.sources.tables import read_table
@@ -155,3 +156,22 @@ def monitoring_batch_run(spark: SparkSession, data_dir: str, as_of: str = defaul
                          "house_health")
     write_table(health.daily_incident_history(events, status, as_of), "daily_incident_history")
     return status
+
+
+def leak_volume_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaked water per day and its daily growth, the dashboard's headline figures."""
+    raw = read_table(spark, data_dir, "water_readings")
+    return quality.leak_volume_daily(series_ops.current_meter_rows(raw))
+
+
+def incident_revisions(spark: SparkSession, data_dir: str, as_of: str = defaults.REPORT_TIME) -> DataFrame:
+    """Events known at ``as_of`` against those found with all later arrivals.
+
+    Events depend on no later interval, so intervals after ``as_of`` are left
+    out at the scan."""
+    def events(rows: DataFrame) -> DataFrame:
+        return incidents.incident_events(incidents.incident_flags(series_ops.house_series(rows)))
+
+    until = F.lit(as_of).cast("timestamp_ntz")
+    raw = read_table(spark, data_dir, "water_readings").filter(F.col("time_5min") <= until)
+    return incidents.incident_revisions(events(raw.filter(F.col("received_at") <= until)), events(raw))

@@ -269,3 +269,41 @@ FROM k
 """
 
 MONITORING_BATCH_RUN = TRAFFIC_LIGHT
+
+LEAK_VOLUME_DAILY = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY meter_id, time_5min
+    ORDER BY received_at DESC, water_consumption DESC NULLS LAST,
+             water_hot DESC NULLS LAST, id_house DESC) AS rk
+  FROM water_readings),
+d AS (
+  SELECT CAST(time_5min AS DATE) AS day,
+         sum(CAST(round_even(water_consumption * 1e9, 0) AS BIGINT) - CAST(round_even(water_hot * 1e9, 0) AS BIGINT)) / 1e9 AS leak_m3
+  FROM ranked WHERE rk = 1 AND water_consumption IS NOT NULL AND water_hot IS NOT NULL GROUP BY 1),
+g AS (
+  SELECT d.day, d.leak_m3, 100 * (d.leak_m3 - p.leak_m3) / p.leak_m3 AS growth_pct
+  FROM d LEFT JOIN d p ON p.day = d.day - 1 AND p.leak_m3 >= 0.001)
+SELECT day, leak_m3, growth_pct, coalesce(printf('%.1f', leak_m3), '—') AS leak_text,
+       coalesce(printf('%.1f', growth_pct), '—') AS growth_text
+FROM g
+"""
+
+_KNOWN_EVENTS = INCIDENT_EVENTS.replace(
+    "FROM water_readings", "FROM (SELECT * FROM water_readings WHERE received_at <= TIMESTAMP '2026-03-20 12:00:00')")
+
+INCIDENT_REVISIONS = f"""
+WITH k AS (SELECT * FROM ({_KNOWN_EVENTS}) x WHERE time_5min <= TIMESTAMP '2026-03-20 12:00:00'),
+f AS (SELECT * FROM ({INCIDENT_EVENTS}) x WHERE time_5min <= TIMESTAMP '2026-03-20 12:00:00')
+SELECT id_house, time_5min, k.type_incdnt AS type_known, f.type_incdnt AS type_final,
+       CASE WHEN f.type_incdnt IS NULL THEN 'retracted' WHEN k.type_incdnt IS NULL THEN 'added'
+            WHEN k.type_incdnt = f.type_incdnt THEN 'confirmed' ELSE 'retyped' END AS revision
+FROM k FULL JOIN f USING (id_house, time_5min)
+"""
+
+TEST_STAND_COPY = f"""
+WITH s AS (SELECT id_house, min(id_house) OVER (PARTITION BY unom) AS donor_id FROM house_registry),
+h AS ({HOURLY_ROLLUP})
+SELECT s.id_house, h.time_1hour, s.donor_id, h.water_cold, h.water_hot
+FROM s JOIN h ON h.id_house = s.donor_id WHERE s.id_house != s.donor_id
+"""

@@ -127,3 +127,43 @@ def assign_house_keys(clean: DataFrame, seed: int = 42) -> DataFrame:
     order = [F.xxhash64(F.lit(seed), *KEYED_COLUMNS).asc()] + [F.col(c).asc_nulls_first() for c in KEYED_COLUMNS]
     keyed = global_position(rows, order, name="id_house")
     return keyed.select(F.col("id_house").cast("bigint").alias("id_house"), *KEYED_COLUMNS)
+
+
+def usable_import(clean: DataFrame) -> DataFrame:
+    """Registry numbers that the import describes in exactly one way, with their
+    other values in ``new``; equal lines count once."""
+    rows = clean.select(*KEYED_COLUMNS).distinct().filter(F.col("unom").isNotNull())
+    return (rows.groupBy("unom").agg(F.count(F.lit(1)).alias("_n"), F.first(F.struct(*KEYED_COLUMNS[1:])).alias("new"))
+            .filter(F.col("_n") == 1).drop("_n"))
+
+
+def set_aside(clean: DataFrame) -> DataFrame:
+    """Import rows that a refresh can't use, with the reason: 'no_unom' or
+    'several_rows' for one registry number."""
+    left = clean.select(*KEYED_COLUMNS).distinct().join(usable_import(clean), "unom", "left_anti")
+    return left.withColumn("reason", F.when(F.col("unom").isNull(), "no_unom").otherwise("several_rows"))
+
+
+def refresh_keyed(stored: DataFrame, clean: DataFrame) -> DataFrame:
+    """The keyed building table ``stored`` brought up to date with the clean
+    registry rows ``clean``; every stored building keeps its ``id_house``.
+
+    ``change`` is 'updated' or 'same' for buildings in the import, 'kept' for
+    all others and 'new' for added ones, which get the keys after the largest
+    one in order of registry number.  Of stored rows that share a registry
+    number only the one with the smallest key is updated; the others are test
+    copies.
+    """
+    usable, others = usable_import(clean), KEYED_COLUMNS[1:]
+    firsts = stored.groupBy("unom").agg(F.min("id_house").alias("_first"))
+    known = stored.join(firsts, "unom").join(usable, "unom", "left")
+    hit = F.col("new").isNotNull() & (F.col("id_house") == F.col("_first"))
+    differs = F.lit(False)
+    for c in others:
+        differs = differs | ~F.col(c).eqNullSafe(F.col(f"new.{c}"))
+    known = known.select("id_house", "unom", *[F.when(hit, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in others],
+                         F.when(~hit, "kept").when(differs, "updated").otherwise("same").alias("change"))
+    added = global_position(usable.join(firsts, "unom", "left_anti").select("unom", "new.*"), [F.col("unom").asc()], name="_place")
+    largest = F.coalesce(stored.agg(F.max("id_house")).scalar(), F.lit(0))
+    added = added.select((largest + F.col("_place")).cast("bigint").alias("id_house"), *KEYED_COLUMNS, F.lit("new").alias("change"))
+    return known.unionByName(added)
