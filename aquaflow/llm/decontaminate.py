@@ -1,11 +1,7 @@
 """Benchmark passages in documents, found within an edit distance.
 
-Item-sized windows of a document are embedded by random walks (CGK): a walk
-reads a string, writes the character under it at each step and moves on or
-stays, as a random function of step and character says.  Strings a few edits
-apart soon walk in step again, so their embeddings differ in few places.
-Sampling places of the embeddings (bit-sampling LSH) picks likely pairs, again
-and again until the wanted recall is reached; an exact edit distance decides.
+Runs of bytes that a document shares with an item say where the item may be.
+An exact edit distance around every such place decides.
 """
 
 from __future__ import annotations
@@ -22,11 +18,8 @@ from aquaflow.session import importable_on_workers
 
 #: Edits per byte of an item up to which a window counts as the item.
 MOST_EDITS = 0.1
-RECALL = 0.98
 #: Windows are taken where a document has this many bytes in a row from an item.
 SEED_BYTES = 16
-#: Places of an embedding that one round compares.
-PLACES = 3
 #: Items of one pass over the documents; this bounds what every task holds.
 ITEMS_A_PASS = 20_000
 
@@ -60,27 +53,6 @@ def distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
-def embedded(strings: np.ndarray, lengths: np.ndarray, seed: int) -> np.ndarray:
-    """``PLACES`` sampled places of each string's embedding under walk ``seed``.
-
-    ``strings`` has a row of bytes per string, ``lengths`` their sizes.  The
-    places depend on the length alone, so equal lengths compare like with like.
-    """
-    rng = np.random.default_rng(seed)
-    share = np.sort(rng.random(PLACES))
-    places = (share * 2 * lengths[:, None]).astype(np.int64)
-    moves = rng.integers(0, 2, (256, 256), np.int64)
-    rows, at = np.arange(len(strings)), np.zeros(len(strings), np.int64)
-    out = np.zeros((len(strings), PLACES), np.uint8)
-    for step in range(int(places.max(initial=-1)) + 1):
-        here = np.where(at < lengths, strings[rows, np.minimum(at, strings.shape[1] - 1)], 0)
-        hit = places == step
-        if hit.any():
-            out = np.where(hit, here[:, None], out)
-        at += moves[here, step % 256]
-    return out
-
-
 class Items(NamedTuple):
     """Benchmark items ready for lookup."""
 
@@ -89,42 +61,10 @@ class Items(NamedTuple):
     seeds: np.ndarray
     item: np.ndarray
     offset: np.ndarray
-    places: list[np.ndarray]
-
-
-def _padded(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.array([len(s) for s in strings], np.int64)
-    width = max(1, int(lengths.max(initial=0)))
-    return np.frombuffer(b"".join(s.ljust(width, b"\0") for s in strings), np.uint8).reshape(-1, width), lengths
+    most: list[int]
 
 
-def rounds_for(texts: list[bytes], recall: float, edits: float) -> int:
-    """Rounds after which ``recall`` of randomly edited items have met their item.
-
-    Measured on up to 200 items, each with as many random edits as allowed.
-    """
-    rng = np.random.default_rng(1)
-    originals, changed = texts[:200], []
-    for text in originals:
-        new = bytearray(text)
-        for _ in range(int(len(text) * edits)):
-            k, kind = int(rng.integers(len(new))), rng.integers(3)
-            if kind == 0:
-                new[k] = 97 + int(rng.integers(26))
-            elif kind == 1 and len(new) > 1:
-                del new[k]
-            else:
-                new.insert(k, 97 + int(rng.integers(26)))
-        changed.append(bytes(new)[:len(text)].ljust(len(text), b" "))
-    met = np.zeros(len(originals), bool)
-    for k in range(400):
-        met |= (embedded(*_padded(originals), k) == embedded(*_padded(changed), k)).all(1)
-        if met.mean() >= recall:
-            return k + 1
-    return 400
-
-
-def prepared(ids: list, texts: list[bytes], recall: float = RECALL, edits: float = MOST_EDITS) -> Items:
+def prepared(ids: list, texts: list[bytes], edits: float = MOST_EDITS) -> Items:
     """Index the items' runs of ``SEED_BYTES`` bytes; shorter items are left out."""
     long = [k for k, t in enumerate(texts) if len(t) >= SEED_BYTES]
     ids, texts = [ids[k] for k in long], [texts[k] for k in long]
@@ -138,8 +78,7 @@ def prepared(ids: list, texts: list[bytes], recall: float = RECALL, edits: float
         return Items([], [], np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int), [])
     seeds, item, offset = map(np.concatenate, (seeds, item, offset))
     order = np.argsort(seeds, kind="stable")
-    places = [embedded(*_padded(texts), k) for k in range(rounds_for(texts, recall, edits))]
-    return Items(ids, texts, seeds[order], item[order], offset[order], places)
+    return Items(ids, texts, seeds[order], item[order], offset[order], [int(edits * len(t)) for t in texts])
 
 
 def _windows(data: np.ndarray, items: Items, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +92,7 @@ def _windows(data: np.ndarray, items: Items, known: np.ndarray) -> tuple[np.ndar
     return pairs[:, 0], pairs[:, 1]
 
 
-def passages(texts: list[bytes], items: Items, edits: float = MOST_EDITS) -> list[tuple[int, int, int]]:
+def passages(texts: list[bytes], items: Items) -> list[tuple[int, int, int]]:
     """Text, item and edit distance of every passage; of several the nearest."""
     known = np.zeros(1 << 22, bool)
     known[(items.seeds >> np.uint64(42)).astype(np.int64)] = True
@@ -170,33 +109,29 @@ def passages(texts: list[bytes], items: Items, edits: float = MOST_EDITS) -> lis
         found.append(np.stack([doc + a, item, at - starts[np.clip(doc, 0, b - a)]], 1)[inside])
         a = b
     windows = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
+    return _nearest(texts, windows, items)
+
+
+def _nearest(texts: list[bytes], windows: np.ndarray, items: Items) -> list[tuple[int, int, int]]:
+    """Document, item and least edit distance around the windows, where the item allows it.
+
+    ``windows`` has document, item and start.  Windows that overlap are read as one.
+    """
+    spans: list[list[int]] = []
+    for doc, i, at in windows[np.lexsort(windows.T[::-1])].tolist():
+        low, high = max(0, at - items.most[i]), at + len(items.texts[i]) + items.most[i]
+        if spans and spans[-1][:2] == [doc, i] and low <= spans[-1][3]:
+            spans[-1][3] = high
+        else:
+            spans.append([doc, i, low, high])
     best: dict[tuple[int, int], int] = {}
-    for k in range(0, len(windows), 20_000):
-        part = windows[k:k + 20_000]
-        for doc, i, at in part[_likely(texts, part, items)].tolist():
-            item, most = items.texts[i], int(edits * len(items.texts[i]))
-            near = texts[doc][max(0, at - most):max(0, at + len(item) + most)]
-            if best.get((doc, i)) != 0:
-                d = 0 if item in near else distance_within(item, near)
-                if d <= min(most, best.get((doc, i), most)):
-                    best[doc, i] = d
-    return [(doc, i, d) for (doc, i), d in sorted(best.items())]
-
-
-def _likely(texts: list[bytes], windows: np.ndarray, items: Items) -> np.ndarray:
-    """Whether a window agrees with its item in all places of some round."""
-    cut = []
-    for doc, i, at in windows.tolist():
-        n = len(items.texts[i])
-        cut.append((b" " * -at + texts[doc][max(0, at):max(0, at + n)]).ljust(n)[:n])
-    met = np.array([w == items.texts[i] for w, i in zip(cut, windows[:, 1].tolist(), strict=True)], bool)
-    for seed, places in enumerate(items.places):
-        rest = np.flatnonzero(~met)
-        if not len(rest):
-            break
-        same = embedded(*_padded([cut[j] for j in rest]), seed) == places[windows[rest, 1]]
-        met[rest[same.all(1)]] = True
-    return met
+    for doc, i, low, high in spans:
+        if best.get((doc, i)) != 0:
+            item, near = items.texts[i], texts[doc][low:high]
+            d = 0 if item in near else distance_within(item, near)
+            if d <= min(items.most[i], best.get((doc, i), d)):
+                best[doc, i] = d
+    return [(doc, i, d) for (doc, i), d in best.items()]
 
 
 def _passes(benchmark: DataFrame, edits: float) -> list[Items]:
@@ -223,7 +158,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = MOST_EDIT
     for items in _passes(benchmark, edits):
         def run(batches, items=items):
             for batch in batches:
-                found = passages([normal(t) for t in batch.column(1).to_pylist()], items, edits)
+                found = passages([normal(t) for t in batch.column(1).to_pylist()], items)
                 ids = batch.column(0).to_pylist()
                 yield pa.RecordBatch.from_arrays([
                     pa.array([ids[d] for d, _, _ in found], pa.int64()), pa.array([items.ids[i] for _, i, _ in found], pa.int64()),
@@ -242,7 +177,7 @@ def clean_documents(docs: DataFrame, benchmark: DataFrame, edits: float = MOST_E
         def run(batches, items=items):
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)
-                clean[[d for d, _, _ in passages([normal(t) for t in batch.column(at).to_pylist()], items, edits)]] = False
+                clean[[d for d, _, _ in passages([normal(t) for t in batch.column(at).to_pylist()], items)]] = False
                 yield batch.filter(pa.array(clean))
 
         docs = docs.mapInArrow(run, docs.schema)

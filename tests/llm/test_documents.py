@@ -165,6 +165,23 @@ def test_benchmark_items_are_found_through_edits(spark):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == set(range(12, 23))
 
 
+def edited(rng, text: bytes, edits: int) -> bytes:
+    """``text`` after random edits, made up for the tests."""
+    out = bytearray(text)
+    for _ in range(edits):
+        k = rng.randrange(len(out))
+        out[k:k + rng.randint(0, 1)] = rng.choice([b"", b"q", b"w"])
+    return bytes(out)
+
+
+def test_long_items_are_found_among_short_ones():
+    rng = random.Random(6)
+    items = [sentence(rng, 12).encode() for _ in range(200)] + [sentence(rng, 500).encode()[:3000] for _ in range(20)]
+    texts = [sentence(rng, 40).encode() + edited(rng, item, len(item) // 10) + sentence(rng, 40).encode() for item in items[200:]]
+    found = decontaminate.passages(texts, decontaminate.prepared(list(range(220)), items))
+    assert {(doc, item) for doc, item, _ in found} >= {(k, 200 + k) for k in range(20)}
+
+
 def test_edit_distance_matches_the_table_of_all_prefixes():
     rng = random.Random(1)
     for _ in range(200):
