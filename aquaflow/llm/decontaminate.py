@@ -1,11 +1,17 @@
 """Benchmark passages in documents, found within an edit distance.
 
-Runs of bytes that a document shares with an item say where the item may be.
-An exact edit distance around every such place decides.
+An item that may have k edits is cut into k + 1 pieces, so a passage within the
+limit holds some piece unchanged.  The same holds for every stretch of several
+pieces: if a passage is within the limit, then around some unchanged piece the
+stretches have fewer edits than pieces.  So documents are searched for the
+pieces, each hit is checked on a short and a longer stretch around it, and the
+exact edit distance of the whole item decides.  No passage is lost on the way.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -13,13 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquaflow.llm.textbytes import STEP_BYTES, rolling, window_hashes
+from aquaflow.llm.textbytes import rolling, steps, window_hashes
 from aquaflow.session import importable_on_workers
 
 #: Edits per byte of an item up to which a window counts as the item.
 MOST_EDITS = 0.1
-#: Windows are taken where a document has this many bytes in a row from an item.
+#: Bytes of a piece that are looked up; a longer piece counts by its first ones.
 SEED_BYTES = 16
+#: Bytes of a stretch that are compared; one integer has a bit for each.
+STRETCH_BYTES = 64
+#: Hits that are checked at a time.
+HITS = 1 << 14
 #: Items of one pass over the documents; this bounds what every task holds.
 ITEMS_A_PASS = 20_000
 
@@ -53,63 +63,129 @@ def distance_within(item: bytes, text: bytes) -> int:
     return best
 
 
+class Stretches(NamedTuple):
+    """Parts of items: place in the item, size, edits allowed, and for each of
+    32 classes of bytes the places that have it, as bits."""
+
+    start: np.ndarray
+    size: np.ndarray
+    most: np.ndarray
+    places: np.ndarray
+
+
 class Items(NamedTuple):
-    """Benchmark items ready for lookup."""
+    """Benchmark items ready for lookup.
+
+    ``seeds`` has for each size the sorted hashes of pieces and the pieces'
+    numbers.  ``item``, ``offset``, ``short`` and ``long`` have for each piece
+    its item, its place there and the stretches around it.
+    """
 
     ids: list
     texts: list[bytes]
-    seeds: np.ndarray
+    most: list[int]
+    seeds: dict[int, tuple[np.ndarray, np.ndarray]]
     item: np.ndarray
     offset: np.ndarray
-    most: list[int]
+    short: np.ndarray
+    long: np.ndarray
+    stretches: Stretches
+
+
+def _shares(first: int, last: int, parts: int) -> list[tuple[int, int]]:
+    """The range [first, last) in ``parts`` nearly equal ranges."""
+    return list(pairwise(first + (last - first) * k // parts for k in range(parts + 1)))
 
 
 def prepared(ids: list, texts: list[bytes], edits: float = MOST_EDITS) -> Items:
-    """Index the items' runs of ``SEED_BYTES`` bytes; shorter items are left out."""
-    long = [k for k, t in enumerate(texts) if len(t) >= SEED_BYTES]
-    ids, texts = [ids[k] for k in long], [texts[k] for k in long]
-    seeds, item, offset = [], [], []
+    """Cut the items into pieces and index them; empty items are left out."""
+    ids, texts = [i for i, t in zip(ids, texts, strict=True) if t], [t for t in texts if t]
+    most = [int(edits * len(t)) for t in texts]
+    pieces, stretches, parts, seeds = [], [], [], {}
+
+    def stretch(text: bytes, cuts: list[tuple[int, int]]) -> int:
+        start = cuts[0][0]
+        parts.append(text[start:min(cuts[-1][1], start + STRETCH_BYTES)])
+        stretches.append((start, len(parts[-1]), len(cuts) - 1))
+        return len(parts) - 1
+
     for k, text in enumerate(texts):
-        at = np.arange(len(text) - SEED_BYTES + 1)
-        seeds.append(window_hashes(rolling(np.frombuffer(text, np.uint8)), SEED_BYTES))
-        item.append(np.full(len(at), k))
-        offset.append(at)
-    if not texts:
-        return Items([], [], np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int), [])
-    seeds, item, offset = map(np.concatenate, (seeds, item, offset))
-    order = np.argsort(seeds, kind="stable")
-    return Items(ids, texts, seeds[order], item[order], offset[order], [int(edits * len(t)) for t in texts])
-
-
-def _windows(data: np.ndarray, items: Items, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Item and start of each window that a shared run of bytes points to."""
-    found = window_hashes(rolling(data), SEED_BYTES)
-    at = np.flatnonzero(known[(found >> np.uint64(42)).astype(np.int64)])
-    first, last = (np.searchsorted(items.seeds, found[at], side) for side in ("left", "right"))
-    times = last - first
-    entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-    pairs = np.unique(np.stack([items.item[entry], np.repeat(at, times) - items.offset[entry]], 1), axis=0)
-    return pairs[:, 0], pairs[:, 1]
+        cuts = _shares(0, len(text), most[k] + 1)
+        size = min(SEED_BYTES, len(text) // len(cuts))
+        fit = max(1, STRETCH_BYTES // -(-len(text) // len(cuts)))
+        for a, b in _shares(0, len(cuts), -(-len(cuts) // fit)):
+            long = stretch(text, cuts[a:b])
+            for c, d in _shares(a, b, max(1, (b - a) // 2)):
+                short = stretch(text, cuts[c:d])
+                for start, _ in cuts[c:d]:
+                    seeds.setdefault(size, []).append((text[start:start + size], len(pieces)))
+                    pieces.append((k, start, short, long))
+    index = {}
+    for size, found in seeds.items():
+        joined = np.frombuffer(b"".join(seed for seed, _ in found), np.uint8)
+        hashes = window_hashes(rolling(joined), size)[::size]
+        order = np.argsort(hashes, kind="stable")
+        index[size] = hashes[order], np.array([piece for _, piece in found])[order]
+    start, size, allowed = np.array(stretches, np.int64).reshape(-1, 3).T
+    places = np.zeros((len(parts), 32), np.uint64)
+    owner = np.repeat(np.arange(len(parts)), size)
+    bit = np.arange(len(owner)) - np.repeat(np.cumsum(size) - size, size)
+    np.bitwise_or.at(places, (owner, np.frombuffer(b"".join(parts), np.uint8) & 31), np.uint64(1) << bit.astype(np.uint64))
+    return Items(ids, texts, most, index, *np.array(pieces, np.int64).reshape(-1, 4).T, Stretches(start, size, allowed, places))
+
+
+def _holds(data: np.ndarray, at: np.ndarray, which: np.ndarray, stretches: Stretches) -> np.ndarray:
+    """Whether ``data`` may hold a stretch of the item that starts about ``at``.
+
+    :func:`distance_within` for many stretches at once.  Bytes of one class
+    count as equal, so a stretch within its edits is never turned down.
+    """
+    size, most = stretches.size[which], stretches.most[which]
+    first, top, one = at + stretches.start[which] - most, (size - 1).astype(np.uint64), np.uint64(1)
+    up, down = np.full(len(at), ~np.uint64(0)), np.zeros(len(at), np.uint64)
+    score, best = size.copy(), size.copy()
+    for step in range(int((size + 2 * most).max(initial=0))):
+        same = stretches.places[which, data[np.clip(first + step, 0, len(data) - 1)] & 31]
+        level = (((same & up) + up) ^ up) | same | down
+        rise, fall = down | ~(level | up), up & level
+        score += ((rise >> top) & one).astype(np.int64) - ((fall >> top) & one).astype(np.int64)
+        rise, fall = rise << one, fall << one
+        up, down = fall | ~(same | down | rise), rise & (same | down)
+        np.minimum(best, score, out=best)
+    return best <= most
+
+
+def _hits(data: np.ndarray, items: Items, known: dict[int, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``data`` that have a piece's bytes, and the pieces."""
+    sums = rolling(data)
+    for size, (hashes, pieces) in items.seeds.items():
+        found = window_hashes(sums, size)
+        at = np.flatnonzero(known[size][(found >> np.uint64(42)).astype(np.int64)])
+        first, last = (np.searchsorted(hashes, found[at], side) for side in ("left", "right"))
+        ends = np.cumsum(last - first)
+        for k in range(0, int(ends[-1]) if len(ends) else 0, HITS):
+            hit = np.arange(k, min(k + HITS, int(ends[-1])))
+            row = np.searchsorted(ends, hit, "right")
+            yield at[row], pieces[last[row] - ends[row] + hit]
 
 
 def passages(texts: list[bytes], items: Items) -> list[tuple[int, int, int]]:
     """Text, item and edit distance of every passage; of several the nearest."""
-    known = np.zeros(1 << 22, bool)
-    known[(items.seeds >> np.uint64(42)).astype(np.int64)] = True
-    found, a = [], 0
-    while a < len(texts) and items.texts:
-        b, size = a, 0
-        while b < len(texts) and (b == a or size + len(texts[b]) < STEP_BYTES):
-            size, b = size + len(texts[b]) + 1, b + 1
-        starts = np.cumsum([0] + [len(t) + 1 for t in texts[a:b]])
-        item, at = _windows(np.frombuffer(b"\n".join(texts[a:b]), np.uint8), items, known)
-        middle = at + np.array([len(t) for t in items.texts])[item] // 2
-        doc = np.searchsorted(starts, middle, "right") - 1
-        inside = (doc >= 0) & (doc < b - a)
-        found.append(np.stack([doc + a, item, at - starts[np.clip(doc, 0, b - a)]], 1)[inside])
-        a = b
-    windows = np.concatenate(found) if found else np.zeros((0, 3), np.int64)
-    return _nearest(texts, windows, items)
+    known = {}
+    for size, (hashes, _) in items.seeds.items():
+        known[size] = np.zeros(1 << 22, bool)
+        known[size][(hashes >> np.uint64(42)).astype(np.int64)] = True
+    offsets, windows = np.cumsum([0] + [len(t) + 1 for t in texts]), [np.zeros((0, 3), np.int64)]
+    for a, b in steps(offsets):
+        data = np.frombuffer(b"\n".join(texts[a:b]), np.uint8)
+        for at, piece in _hits(data, items, known):
+            for around in (items.short, items.long):
+                near = _holds(data, at - items.offset[piece], around[piece], items.stretches)
+                at, piece = at[near], piece[near]
+            doc = np.searchsorted(offsets, at + offsets[a], "right") - 1
+            start = at + offsets[a] - offsets[doc] - items.offset[piece]
+            windows.append(np.stack([doc, items.item[piece], start], 1))
+    return _nearest(texts, np.concatenate(windows), items)
 
 
 def _nearest(texts: list[bytes], windows: np.ndarray, items: Items) -> list[tuple[int, int, int]]:
@@ -149,9 +225,9 @@ def _passes(benchmark: DataFrame, edits: float) -> list[Items]:
 def contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = MOST_EDITS) -> DataFrame:
     """``doc_id``, ``item_id`` and ``edits`` of every benchmark item in a document.
 
-    Case and white space don't count.  Items shorter than ``SEED_BYTES`` bytes
-    occur by chance and are left out, as are null and empty texts on either
-    side.  Repeated documents each get their rows.
+    Case and white space don't count.  An item too short for an edit counts
+    wherever its bytes occur, also inside a word.  Null and empty texts on
+    either side are left out.  Repeated documents each get their rows.
     """
     importable_on_workers(docs.sparkSession)
     schema, out = "doc_id long, item_id long, edits long", None

@@ -160,9 +160,10 @@ def test_benchmark_items_are_found_through_edits(spark):
         texts[k] = texts[k][:150] + " " + item + " " + texts[k][150:]
     docs = documents(spark, [*texts, None, "", "short"])
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, benchmark).collect()} == {(k, k) for k in range(12)}
+    assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, benchmark).collect()} == {
+        *((k, k) for k in range(12)), (22, 14)}
     clean = decontaminate.clean_documents(docs, benchmark)
-    assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == set(range(12, 23))
+    assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == set(range(12, 22))
 
 
 def edited(rng, text: bytes, edits: int) -> bytes:
@@ -182,6 +183,22 @@ def test_long_items_are_found_among_short_ones():
     assert {(doc, item) for doc, item, _ in found} >= {(k, 200 + k) for k in range(20)}
 
 
+def test_passages_match_the_edit_distance_of_all_pairs():
+    rng = random.Random(8)
+    items = [sentence(rng, n).encode() for n in [*range(1, 30), 60, 200]] + [b"q", b"to", b"item of 15 byte"]
+    texts = [b"", b"to"]
+    for item in items:
+        even = bytearray(item)
+        for k in range(9, len(item), 10):
+            even[k] = 113
+        for passage in (bytes(even), edited(rng, item, len(item) // 10), edited(rng, item, len(item) // 8)):
+            texts.append(sentence(rng, 9).encode() + passage + sentence(rng, 9).encode())
+    for limit in (0, 0.1, 0.2):
+        every = [(d, i, decontaminate.distance_within(item, text)) for d, text in enumerate(texts) for i, item in enumerate(items)]
+        found = decontaminate.passages(texts, decontaminate.prepared(list(range(len(items))), items, limit))
+        assert sorted(found) == [(d, i, n) for d, i, n in every if n <= int(limit * len(items[i]))]
+
+
 def test_edit_distance_matches_the_table_of_all_prefixes():
     rng = random.Random(1)
     for _ in range(200):
