@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aquaflow.llm.shared import stored
 from aquaflow.llm.textbytes import rolling, steps, window_hashes
 from aquaflow.session import importable_on_workers
 
@@ -30,8 +31,10 @@ SEED_BYTES = 16
 STRETCH_BYTES = 64
 #: Hits that are checked at a time.
 HITS = 1 << 14
-#: Items of one pass over the documents; this bounds what every task holds.
+#: Items of one pass over the documents, and about the bytes of their texts;
+#: this bounds what Spark's driver and every task hold.
 ITEMS_A_PASS = 20_000
+BYTES_A_PASS = 2 << 20
 
 def normal(text: str | None) -> bytes:
     """Lower case with single spaces, as UTF-8."""
@@ -210,16 +213,16 @@ def _nearest(texts: list[bytes], windows: np.ndarray, items: Items) -> list[tupl
     return [(doc, i, d) for (doc, i), d in best.items()]
 
 
-def _passes(benchmark: DataFrame, edits: float) -> list[Items]:
-    """The items in groups of bounded size."""
+def _passes(benchmark: DataFrame, edits: float) -> Iterator[tuple[Items, bool]]:
+    """The items in groups of bounded size, each collected when its turn comes,
+    and whether there is only one group."""
     items = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
-    groups = max(1, -(-items.count() // ITEMS_A_PASS))
+    count, size = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(1, -(-count // ITEMS_A_PASS), -(-size // BYTES_A_PASS))
     items = items.withColumn("pass", F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)))
-    out = []
     for k in range(groups):
         rows = sorted(items.where(F.col("pass") == k).collect(), key=lambda r: (r["item_id"] is None, r["item_id"] or 0, r["text"]))
-        out.append(prepared([r["item_id"] for r in rows], [normal(r["text"]) for r in rows], edits=edits))
-    return out
+        yield prepared([r["item_id"] for r in rows], [normal(r["text"]) for r in rows], edits), groups == 1
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = MOST_EDITS) -> DataFrame:
@@ -227,11 +230,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = MOST_EDIT
 
     Case and white space don't count.  An item too short for an edit counts
     wherever its bytes occur, also inside a word.  Null and empty texts on
-    either side are left out.  Repeated documents each get their rows.
+    either side are left out.  Repeated documents each get their rows.  With
+    more than one pass, the hits of each are stored before the next begins.
     """
     importable_on_workers(docs.sparkSession)
     schema, out = "doc_id long, item_id long, edits long", None
-    for items in _passes(benchmark, edits):
+    for items, alone in _passes(benchmark, edits):
         def run(batches, items=items):
             for batch in batches:
                 found = passages([normal(t) for t in batch.column(1).to_pylist()], items)
@@ -241,20 +245,30 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = MOST_EDIT
                     pa.array([e for _, _, e in found], pa.int64())], ["doc_id", "item_id", "edits"])
 
         hits = docs.select("doc_id", "text").mapInArrow(run, schema)
+        hits = hits if alone else stored(hits, "benchmark-hits")
         out = hits if out is None else out.unionByName(hits)
     return out
 
 
 def clean_documents(docs: DataFrame, benchmark: DataFrame, edits: float = MOST_EDITS) -> DataFrame:
-    """The rows of ``docs``, with all columns, that hold no benchmark item."""
+    """The rows of ``docs``, with all columns, that hold no benchmark item.
+
+    With more than one pass, each stores digests of the texts that hold an item.
+    """
     importable_on_workers(docs.sparkSession)
-    at = docs.columns.index("text")
-    for items in _passes(benchmark, edits):
-        def run(batches, items=items):
+    held = None
+    for items, alone in _passes(benchmark, edits):
+        read = docs if alone else docs.select("text")
+
+        def run(batches, items=items, alone=alone, at=read.columns.index("text")):
             for batch in batches:
                 clean = np.ones(batch.num_rows, bool)
                 clean[[d for d, _, _ in passages([normal(t) for t in batch.column(at).to_pylist()], items)]] = False
-                yield batch.filter(pa.array(clean))
-
-        docs = docs.mapInArrow(run, docs.schema)
-    return docs
+                yield batch.filter(pa.array(clean if alone else ~clean))
+
+        found = read.mapInArrow(run, read.schema)
+        if alone:
+            return found
+        found = stored(found.select(F.sha2("text", 256).alias("_held")).distinct(), "benchmark-texts")
+        held = found if held is None else held.unionByName(found)
+    return docs.join(held, F.sha2("text", 256) == F.col("_held"), "left_anti")

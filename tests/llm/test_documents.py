@@ -166,6 +166,26 @@ def test_benchmark_items_are_found_through_edits(spark):
     assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == set(range(12, 22))
 
 
+def test_large_benchmarks_are_searched_pass_by_pass(spark, monkeypatch):
+    rng = random.Random(9)
+    items = [sentence(rng, 30) for _ in range(12)]
+    docs = documents(spark, [*(f"{sentence(rng, 20)} {item}" for item in items), sentence(rng, 50), None, ""])
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    steps = []
+
+    def noted(name):
+        call = getattr(decontaminate, name)
+        monkeypatch.setattr(decontaminate, name, lambda *args: (steps.append(name), call(*args))[1])
+
+    noted("prepared")
+    noted("stored")
+    monkeypatch.setattr(decontaminate, "BYTES_A_PASS", sum(len(i.encode()) for i in items) // 3 + 1, raising=False)
+    assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated(docs, benchmark).collect()} == {(k, k) for k in range(12)}
+    clean = decontaminate.clean_documents(docs, benchmark)
+    assert clean.columns == docs.columns and {r.doc_id for r in clean.collect()} == {12, 13, 14}
+    assert steps == ["prepared", "stored"] * 6
+
+
 def edited(rng, text: bytes, edits: int) -> bytes:
     """``text`` after random edits, made up for the tests."""
     out = bytearray(text)
