@@ -55,12 +55,38 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
     Sources in the order of their names' code points, null last, weigh
     ``weights`` in turn.  Returns two tables.  The first has a row per document:
     ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``
-    (its source's words in the mix) and ``taken`` (its own words in the mix,
-    repeats counted, ``most`` times its size at most).  The second has a row
-    per slot of the schedule: ``slot``, ``source``, ``pass``, ``block`` and
-    ``words``.  Documents without words take no part; rows that share a
-    ``doc_id`` are documents of their own.  Reruns give the same mix.
+    (its source's words in the mix), ``taken`` (its own words in the mix,
+    repeats counted, ``most`` times its size at most) and ``first_slot`` (null
+    if none is taken).  The second has a row per slot of the schedule:
+    ``slot``, ``source``, ``pass``, ``block`` and ``words``.  Documents without
+    words take no part; rows that share a ``doc_id`` are documents of their
+    own.  Reruns give the same mix.
+    """
+    drawn, slots = _drawn(docs, weights, share, most, block_words, seed)
+    columns = ["row", "doc_id", "source", "size", "source_size", "target"]
+    words = F.col("end") - F.col("start")
+    plan = drawn.groupBy(*columns).agg(F.coalesce(F.sum(F.when(words > 0, words)), F.lit(0)).alias("taken"),
+                                       F.min(F.when(words > 0, F.col("slot"))).alias("first_slot"))
+    return plan.drop("row"), slots
+
 
+def mixed_sequence(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
+                   block_words: int = BLOCK_WORDS, seed: int = 17) -> DataFrame:
+    """The words of :func:`mix` in their order: by ``slot``, then ``place``.
+
+    Each row is a stretch of one document: ``doc_id``, ``source``, and its
+    words from ``start`` up to ``end``, counted from 0.  ``place`` is the number
+    of words before it in the slot.
+    """
+    drawn = _drawn(docs, weights, share, most, block_words, seed)[0].where("end > start")
+    return drawn.select("slot", "place", "doc_id", "source", "start", "end")
+
+
+def _drawn(docs: DataFrame, weights: tuple[float, ...], share: float, most: float, block_words: int,
+           seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's part of each slot that draws on one of its blocks, and the slots.
+
+    A block that no slot draws has a row without ``slot``, ``start`` and ``end``.
     Only one row per source goes to the driver; sources are the few origins
     that weights are given for.
     """
@@ -92,15 +118,15 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = 1.
     span = F.sequence(F.floor(F.col("begin") / block_words),
                       F.floor((F.col("begin") + F.greatest("size", F.lit(1)) - 1) / block_words))
     pieces = placed.withColumn("block", F.explode(span))
-    drawn = slots.groupBy("source", "block").agg(F.collect_list("words").alias("draws"))
-    low, high = F.greatest("begin", F.col("p.block") * block_words), F.col("begin") + F.col("size")
-    part = F.aggregate("draws", F.lit(0).cast("long"), lambda so_far, w: so_far + F.greatest(
-        F.least(high, F.col("p.block") * block_words + w) - low, F.lit(0)))
-    columns = ["row", "doc_id", "source", "size", "source_size", "target"]
-    mixed = (pieces.alias("p").join(drawn.alias("r"), F.expr("p.source <=> r.source AND p.block = r.block"), "left")
-             .select(*(f"p.{c}" for c in columns), F.coalesce(part, F.lit(0)).alias("part"))
-             .groupBy(*columns).agg(F.sum("part").alias("taken")))
-    return mixed.drop("row"), slots
+    on = F.expr("p.source <=> r.source AND p.block = r.block")
+    low = F.greatest("begin", F.col("p.block") * block_words)
+    high = F.least(F.col("begin") + F.col("size"), F.col("p.block") * block_words + F.col("words"))
+    taken = F.col("slot").isNotNull()
+    kept = [f"p.{c}" for c in ("row", "doc_id", "source", "size", "source_size", "target")]
+    drawn = pieces.alias("p").join(slots.alias("r"), on, "left").select(
+        *kept, "slot", (low - F.col("p.block") * block_words).alias("place"),
+        F.when(taken, low - F.col("begin")).alias("start"), F.when(taken, high - F.col("begin")).alias("end"))
+    return drawn, slots
 
 
 def mixed_documents(docs: DataFrame, **settings) -> DataFrame:

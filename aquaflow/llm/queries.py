@@ -70,6 +70,6 @@ def token_id_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document the mix of all sources takes."""
+    """How much of each document the mix of all sources takes, and from which slot on."""
     plan = mixture.mix(table(spark, data_dir, "documents"))[0]
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")

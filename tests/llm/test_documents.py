@@ -270,6 +270,21 @@ def test_mixture_meets_its_targets(spark):
     assert mixture.mixed_documents(docs).columns == docs.columns
 
 
+def test_mixed_sequence_fills_every_slot_in_order(spark):
+    rng = random.Random(2)
+    docs = documents(spark, [sentence(rng, rng.randint(1, 200)) for _ in range(60)] + [None, ""])
+    plan, slots = mixture.mix(docs, block_words=64)
+    rows = sorted(mixture.mixed_sequence(docs, block_words=64).collect(), key=lambda r: (r.slot, r.place))
+    filled, taken, first = Counter(), Counter(), {}
+    for r in rows:
+        assert r.place == filled[r.slot, r.source] and 0 <= r.start < r.end
+        filled[r.slot, r.source] += r.end - r.start
+        taken[r.doc_id] += r.end - r.start
+        first.setdefault(r.doc_id, r.slot)
+    assert filled == {(r.slot, r.source): r.words for r in slots.collect()}
+    assert {r.doc_id: (r.taken, r.first_slot) for r in plan.collect()} == {k: (taken[k], first.get(k)) for k in range(62)}
+
+
 def test_targets_stop_at_twice_a_source():
     assert mixture.targets([10, 100, 100], [5, 2, 1]) == pytest.approx([20, 2 / 3 * 295, 295 / 3])
     assert mixture.targets([], []) == []
@@ -283,5 +298,5 @@ def test_empty_tables_have_empty_results(spark):
     for result in (jaccard.near_duplicates(docs), jaccard.first_of_each(docs), suffixes.without_repeats(docs),
                    quality_rules.judged(docs, labels), quality_rules.kept_documents(docs, labels), quality_model.scored(docs, labels),
                    decontaminate.contaminated(docs, items), decontaminate.clean_documents(docs, items), idfiles.read_ids(files),
-                   mixture.mix(docs)[0], mixture.mixed_documents(docs)):
+                   mixture.mix(docs)[0], mixture.mixed_documents(docs), mixture.mixed_sequence(docs)):
         assert result.count() == 0
