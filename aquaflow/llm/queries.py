@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquaflow.llm import decontaminate, idfiles, jaccard, mixture, quality_model, quality_rules, suffixes
+from aquaflow.llm import decontaminate, idfiles, jaccard, mixture, quality_model, quality_rules, spelling, suffixes, vector_codes
 
 #: Vocabulary file below the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
@@ -73,3 +73,19 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document the mix of all sources takes, and from which slot on."""
     plan = mixture.mix(table(spark, data_dir, "documents"))[0]
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "first_slot")
+
+
+def vector_codes_of_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every embedding, with its label's total error."""
+    coded, books = vector_codes.learned(table(spark, data_dir, "embeddings"))
+    return vector_codes.with_label_errors(coded).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of all documents with their usual spelling.
+
+    So that there are misspellings to find, one run of letters in 97 loses a
+    letter first, chosen by the document and the run.
+    """
+    return spelling.variants(spelling.word_counts(table(spark, data_dir, "documents"), dropped=97))
