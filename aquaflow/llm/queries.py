@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquaflow.llm import decontaminate, idfiles, jaccard, mixture, quality_model, quality_rules, spelling, suffixes, vector_codes
+from aquaflow.llm import (decontaminate, idfiles, jaccard, mixture, personal_data, quality_model, quality_rules, spelling,
+                          suffixes, vector_codes)
 
 #: Vocabulary file below the folder that TOKENIZER_DIR names.
 VOCABULARY = "word_bpe_49k.json"
@@ -89,3 +90,15 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     letter first, chosen by the document and the run.
     """
     return spelling.variants(spelling.word_counts(table(spark, data_dir, "documents"), dropped=97))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: how much of each kind the patterns find,
+    a digest of these spans, and all spans."""
+    def listed(spans):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)))
+
+    patterns = F.filter("spans", lambda s: s.by_pattern)
+    counts = [F.size(F.filter(patterns, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return personal_data.found(table(spark, data_dir, "documents")).select(
+        "doc_id", *counts, F.sha2(listed(patterns).cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
