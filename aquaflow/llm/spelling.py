@@ -215,6 +215,7 @@ def variants(words: DataFrame, factor: int = 2) -> DataFrame:
     to in the end, the word itself without one.  ``n_near`` counts all near
     words and ``form_n`` is the form's ``n``.  An empty table gives an empty one.
     """
+    words = stored(words.select("word", "n"), "words")
     near = near_words(words).withColumnRenamed("word", "_of")
     found = words.join(near, F.col("word") == F.col("_of"), "left")
     usual = F.col("best.n") >= factor * F.col("n")
