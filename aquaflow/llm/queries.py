@@ -99,6 +99,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.stop)))
 
     patterns = F.filter("spans", lambda s: s.by_pattern)
-    counts = [F.size(F.filter(patterns, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    counts = [F.expr(f"CAST(size(filter(spans, s -> s.by_pattern AND s.kind = '{kind}')) AS bigint) AS n_{kind}")
+              for kind in personal_data.KINDS]
     return personal_data.found(table(spark, data_dir, "documents")).select(
         "doc_id", *counts, F.sha2(listed(patterns).cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))
