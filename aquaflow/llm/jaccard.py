@@ -178,24 +178,35 @@ def _may_link(n: Column, m: Column, differing: Column, percent: int) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) that link: cheap filters first, then the other
-    orders' first n-grams, then all n-grams."""
-    def side(name, *columns):
-        return sets.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns))
+    orders' first n-grams, then all n-grams.
+
+    Each filter fetches its columns only for sets that are still in a pair.
+    """
+    def with_sides(pairs, *columns):
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        asked = sets.select("set_id", *columns).join(ids, "set_id", "left_semi")
+        for name in ("a", "b"):
+            pairs = pairs.join(asked.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns)), name)
+        return pairs
 
     def differing(bits):
         flips = F.zip_with(f"{bits}_a", f"{bits}_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
         return F.aggregate(flips, F.lit(0), lambda so_far, x: so_far + F.coalesce(x, F.lit(0)))
 
-    both_long = (F.size("wide_a") > 0) & (F.size("wide_b") > 0)
-    pairs = (pairs.join(side("a", "n", "bits", "wide"), "a").join(side("b", "n", "bits", "wide"), "b")
-             .where(_may_link(F.col("n_a"), F.col("n_b"), F.when(both_long, differing("wide")).otherwise(differing("bits")), percent))
-             .select("a", "b"))
     others = [f"first{k}" for k in ORDERS[1:]]
-    pairs = pairs.join(side("a", "tokens", *others), "a").join(side("b", "tokens", *others), "b")
+    share = F.lit(True)
     for c in others:
-        pairs = pairs.where(F.arrays_overlap(f"{c}_a", f"{c}_b"))
+        share &= F.arrays_overlap(f"{c}_a", f"{c}_b")
+    both_long = (F.size("wide_a") > 0) & (F.size("wide_b") > 0)
+    alike = _may_link(F.col("n_a"), F.col("n_b"), F.when(both_long, differing("wide")).otherwise(differing("bits")), percent)
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return pairs.where(100 * both >= percent * (F.size("tokens_a") + F.size("tokens_b") - both)).select("a", "b").distinct()
+    link = 100 * both >= percent * (F.size("tokens_a") + F.size("tokens_b") - both)
+    pairs = stored(pairs, "pairs")
+    for columns, passes in ((["n", "bits", "wide"], alike), (others, share), (["tokens"], link)):
+        if pairs.isEmpty():
+            break
+        pairs = stored(with_sides(pairs, *columns).where(passes).select("a", "b"), "pairs")
+    return pairs
 
 
 def _unlinked_pairs(postings: DataFrame, percent: int, nearest: bool) -> DataFrame:
@@ -268,13 +279,13 @@ def _unlinked_pairs(postings: DataFrame, percent: int, nearest: bool) -> DataFra
             .mapInArrow(run, "a long, b long").distinct())
 
 
-def _open_postings(full: DataFrame, groups: DataFrame) -> DataFrame:
-    """First n-grams that sets of different components share, with those sets."""
-    part = full.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-        "set_id", F.coalesce("component", "set_id").alias("component"), F.explode(f"first{ORDERS[0]}").alias("token"))
-    part = stored(part, "first-shingles")
+def _open_postings(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those ``postings`` (``token``, ``set_id``) whose n-gram occurs in sets of
+    different components, with each set's component."""
+    part = postings.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
+        "token", "set_id", F.coalesce("component", "set_id").alias("component"))
     mixed = part.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("token")
-    return part.join(mixed, "token").join(full.select("set_id", "n", "bits"), "set_id")
+    return stored(part.join(mixed, "token"), "open-shingles")
 
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -293,7 +304,9 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     links = stored(_verified(tied, full, percent), "links-to-hubs")
     groups = components(links)
     for nearest in (True, False):
-        more = _verified(_unlinked_pairs(_open_postings(full, groups), percent, nearest), full, percent)
+        # Components only grow together, so n-grams of one component are settled for good.
+        postings = _open_postings(postings.select("token", "set_id"), groups)
+        more = _verified(_unlinked_pairs(postings.join(full.select("set_id", "n", "bits"), "set_id"), percent, nearest), full, percent)
         links = stored(links.unionByName(more), "links")
         groups = components(links)
 
