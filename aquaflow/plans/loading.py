@@ -23,6 +23,12 @@ def registry_import(spark: SparkSession, data_dir: str, district: str = defaults
     return write_table(rg.registry_import(raw, district), "registry_clean")
 
 
+def registry_csv_import(spark: SparkSession, path: str, district: str = defaults.DISTRICT) -> DataFrame:
+    """Clean building registry of one district from the city's CSV export at
+    ``path`` (written, replacing the previous)."""
+    return write_table(rg.registry_import(rg.read_registry_csv(spark, path), district), "registry_clean")
+
+
 def house_key_assign(spark: SparkSession, data_dir: str, district: str = defaults.DISTRICT,
                      seed: int = 42) -> DataFrame:
     """Keyed building table: the clean registry numbered 1..n (written)."""

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquaflow.functions.ranking import global_position
-from aquaflow.sources.tables import REGISTRY_COLUMNS, REGISTRY_RAW
+from aquaflow.sources.quoted_csv import MissingColumnsError, read_quoted_csv
+from aquaflow.sources.tables import REGISTRY_COLUMNS
 
 DATE_COLUMNS = ["d_fias", "ddoc", "dreg"]
 KEYED_COLUMNS = ["unom", "address", "simple_address", "district", "n_fias", "nreg"]
@@ -24,30 +25,10 @@ _DAY_FIRST = r"^(\d{1,2})\.(\d{1,2})\.(\d{4}|\d{2})(\s+\d{1,2}:\d{2}(:\d{2}(\.\d
 _ISO_DATE = r"^(\d{4})-(\d{2})-(\d{2})$"
 
 
-class MissingColumnsError(ValueError):
-    """The input lacks required registry columns."""
-
-
-def read_registry_csv(spark: SparkSession, path: str, encoding: str = "windows-1251") -> DataFrame:
-    """Read the semicolon-separated registry export as text columns.
-
-    Lines with more fields than the header are dropped; short lines are
-    padded with nulls.  Spark decodes Windows-1251 only with
-    ``spark.sql.legacy.javaCharsets`` enabled; pass ``encoding='UTF-8'`` for
-    UTF-8 exports.
-    """
-    if encoding.lower().replace("_", "-") in ("windows-1251", "cp1251"):
-        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
-    schema = REGISTRY_RAW.add("_corrupt_record", "string")
-    raw = (spark.read.schema(schema)
-           .option("header", True).option("sep", ";").option("encoding", encoding)
-           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
-           .csv(path))
-    # Spark flags short and long lines alike; only lines with more fields
-    # than the header are dropped (short ones keep their padded nulls).
-    n_fields = F.size(F.split(F.col("_corrupt_record"), ";", -1))
-    return (raw.filter(F.col("_corrupt_record").isNull() | (n_fields <= len(REGISTRY_COLUMNS)))
-            .drop("_corrupt_record"))
+def read_registry_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The semicolon-separated registry export as text columns, in UTF-8 or
+    Windows-1251, with its columns in any order; see :func:`read_quoted_csv`."""
+    return read_quoted_csv(spark, path, REGISTRY_COLUMNS)
 
 
 def require_columns(df: DataFrame, required: list[str] = REGISTRY_COLUMNS) -> None:

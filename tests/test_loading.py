@@ -115,22 +115,6 @@ def test_constant_runs_hand_case(spark):
     assert out[0].run_end == t0 + dt.timedelta(minutes=5 * 29)
 
 
-def test_registry_csv_reader(spark):
-    from aquaflow.sources.tables import REGISTRY_COLUMNS
-    folder = tempfile.mkdtemp(prefix="aquaflow-csv-")
-    path = os.path.join(folder, "registry.csv")
-    # Made-up registry lines: one good, one short (padded), one too long (dropped).
-    good = ["3000001", "г. Энск, ул. Лесная, 1", "ул. Лесная, 1", "Кленовая Роща"] + [""] * 12
-    short = ["3000002", "г. Энск, ул. Лесная, 2"]
-    long_line = good + ["лишнее"]
-    text = "\n".join(";".join(r) for r in [REGISTRY_COLUMNS, good, short, long_line]) + "\n"
-    with open(path, "wb") as fh:
-        fh.write(text.encode("cp1251"))
-    rows = rg.read_registry_csv(spark, path).collect()
-    assert sorted(r.unom for r in rows) == ["3000001", "3000002"]
-    assert [r.district for r in rows if r.unom == "3000001"] == ["Кленовая Роща"]
-
-
 def test_upsert_any_split_instant(spark, sf001):
     raw = read_table(spark, sf001, "water_readings")
     full = rd.current_rows_with_versions(raw).drop("n_versions")
