@@ -145,3 +145,21 @@ def forecast_quality(forecast: DataFrame, series: DataFrame) -> DataFrame:
         .alias("coverage"),
         F.count(F.lit(1)).alias("n"))
 
+
+
+def house_quality(forecast: DataFrame, series: DataFrame) -> DataFrame:
+    """How good a forecast was, per building in it.
+
+    Compared are the intervals with an actual value both then and exactly one
+    day earlier (``n_pairs``): the mean absolute error of repeating the earlier
+    value and of the forecast, and the share of values inside the band; all
+    three are null without a pair.
+    """
+    actual = series.select("id_house", F.col("time_5min").alias("ds"), F.col("water_consumption").alias("cold")).dropna()
+    earlier = actual.select("id_house", (F.col("ds") + F.expr("INTERVAL 1 DAY")).alias("ds"), F.col("cold").alias("repeated"))
+    pairs = actual.join(earlier, ["id_house", "ds"])
+    inside = (F.col("yhat_lower") <= F.col("cold")) & (F.col("cold") <= F.col("yhat_upper"))
+    return (forecast.join(pairs, ["id_house", "ds"], "left").groupBy("id_house")
+            .agg(F.count("cold").alias("n_pairs"), F.avg(F.abs(F.col("cold") - F.col("repeated"))).alias("naive_mae"),
+                 F.avg(F.abs(F.col("cold") - F.col("yhat"))).alias("model_mae"),
+                 F.avg(F.when(F.col("cold").isNotNull(), inside.cast("double"))).alias("share_inside")))

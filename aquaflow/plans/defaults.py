@@ -30,3 +30,7 @@ RETRAIN_HORIZON_END = "2026-03-23 00:00:00"
 RETRAIN_NOW = "2026-03-20 12:34:56"
 #: Seed of the sampled forecast buildings of the district report.
 SAMPLE_SEED = 42
+#: First and last day of the incident risk forecast.
+RISK_FIRST_DAY, RISK_LAST_DAY = "2026-03-16", "2026-03-22"
+#: Cutoffs of the retraining runs whose forecasts are measured on the two days after.
+QUALITY_CUTOFFS = ("2026-03-14 00:00:00", "2026-03-21 00:00:00")

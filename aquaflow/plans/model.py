@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aquaflow.operators import model as md
 from aquaflow.operators import series as series_ops
@@ -31,9 +36,14 @@ def _stored_log(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def append_log(row: DataFrame, path: str) -> None:
-    """Append rows to the stored retraining log."""
-    row.select(*md.LOG_SCHEMA.fieldNames()).write.parquet(f"{path}/entry-{uuid.uuid4().hex}")
+def append_log(row: DataFrame, path: str, quality: DataFrame | None = None) -> None:
+    """Append rows to the stored retraining log, with the run's ``quality``
+    figures if there are any.  The figures come first, so an entry that should
+    have some always has them."""
+    entry = uuid.uuid4().hex
+    if quality is not None:
+        quality.write.parquet(f"{path}/quality-{entry}")
+    row.select(*md.LOG_SCHEMA.fieldNames()).write.parquet(f"{path}/entry-{entry}")
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -41,6 +51,16 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(md.LOG_SCHEMA).parquet(f"{path}/entry-*")
 
 
+def read_quality(spark: SparkSession, path: str) -> DataFrame:
+    """The quality figures of all logged runs, each with its log entry."""
+    def entry(kind: str):
+        return F.regexp_extract("_metadata.file_path", f"/{kind}-([0-9a-f]+)/", 1).alias("entry")
+
+    log = spark.read.schema(md.LOG_SCHEMA).parquet(f"{path}/entry-*").select("*", entry("entry"))
+    figures = spark.read.parquet(f"{path}/quality-*").select("*", entry("quality"))
+    return log.join(figures, "entry").drop("entry")
+
+
 def retrain_log_append(spark: SparkSession, data_dir: str, model_name: str | None = None,
                        status: str | None = None, now: str = defaults.RETRAIN_NOW) -> DataFrame:
     """Record the start of a retraining run: one row is added to the stored
@@ -63,16 +83,52 @@ def forecast_retrain(spark: SparkSession, data_dir: str, cutoff: str = defaults.
     enough recent readings.  Logs 'started' before and 'success' or 'failed'
     after the run; returns the written forecast table."""
     log = _stored_log(spark, data_dir)
-    name = model_name or md.default_model_name(md.parse_ts(now))
+    series = series_ops.house_series(read_table(spark, data_dir, "water_readings"))
+    with logged_run(spark, log, now, model_name):
+        return _trained_forecast(series, cutoff, horizon_end)
+
+
+def _trained_forecast(series: DataFrame, cutoff: str, horizon_end: str) -> DataFrame:
+    """Train on the series before ``cutoff`` and write the forecast up to ``horizon_end``."""
+    # The training slice feeds several aggregations; it is stored once.
+    window = write_table(md.training_window(series, cutoff), "forecast_training_series")
+    shape, stats = md.train_profile(window, cutoff)
+    return write_table(md.forecast_profile(shape, stats, cutoff, horizon_end), "forecast_model")
+
+
+@contextmanager
+def logged_run(spark: SparkSession, log: str, now: str, model_name: str | None = None) -> Iterator[dict]:
+    """Log a run as 'started' and, when the block ends, as 'success' or 'failed'.
+
+    Figures that the block puts under ``quality`` are stored with the last entry.
+    """
+    name, found = model_name or md.default_model_name(md.parse_ts(now)), {}
     append_log(md.log_row(spark, now, name, "started"), log)
     try:
-        # The training slice feeds several aggregations; it is stored once.
-        series = series_ops.house_series(read_table(spark, data_dir, "water_readings"))
-        window = write_table(md.training_window(series, cutoff), "forecast_training_series")
-        shape, stats = md.train_profile(window, cutoff)
-        result = write_table(md.forecast_profile(shape, stats, cutoff, horizon_end), "forecast_model")
+        yield found
     except Exception:
         append_log(md.log_row(spark, now, name, "failed"), log)
         raise
-    append_log(md.log_row(spark, now, name, "success"), log)
-    return result
+    append_log(md.log_row(spark, now, name, "success"), log, found.get("quality"))
+
+
+def forecast_model_quality(spark: SparkSession, data_dir: str, cutoffs: Sequence[str] = defaults.QUALITY_CUTOFFS) -> DataFrame:
+    """Retrain at each cutoff and measure the forecast of the two days after it,
+    per building, against repeating the value one day earlier.
+
+    A run only learns from readings before its cutoff.  It is logged under the
+    cutoff's time, with its figures; returns the figures of all runs.
+    """
+    log = _stored_log(spark, data_dir)
+    series = write_table(series_ops.house_series(read_table(spark, data_dir, "water_readings")), "house_series")
+    runs = []
+    for cutoff in cutoffs:
+        start = md.parse_ts(cutoff)
+        end = start + dt.timedelta(days=2)
+        with logged_run(spark, log, cutoff) as run:
+            forecast = _trained_forecast(series, cutoff, str(end))
+            held_out = series.filter(F.col("time_5min").between(md.ts_literal(start - dt.timedelta(days=1)), md.ts_literal(end)))
+            quality = md.house_quality(forecast, held_out).select(md.ts_literal(start).alias("cutoff"), "*")
+            run["quality"] = write_table(quality, "forecast_quality")
+            runs.append(run["quality"])
+    return reduce(DataFrame.unionByName, runs)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquaflow.operators import differences, health, incidents, quality, recent, series as series_ops
+from aquaflow.operators import differences, health, incidents, quality, recent, risk, series as series_ops
 from aquaflow.plans import defaults
 from aquaflow.plans.store import write_table
 from aquaflow.sources.tables import read_table
@@ -175,3 +175,13 @@ def incident_revisions(spark: SparkSession, data_dir: str, as_of: str = defaults
     until = F.lit(as_of).cast("timestamp_ntz")
     raw = read_table(spark, data_dir, "water_readings").filter(F.col("time_5min") <= until)
     return incidents.incident_revisions(events(raw.filter(F.col("received_at") <= until)), events(raw))
+
+
+def incident_risk_forecast(spark: SparkSession, data_dir: str, first: str = defaults.RISK_FIRST_DAY,
+                           last: str = defaults.RISK_LAST_DAY) -> DataFrame:
+    """Probability per building and day that an incident starts, known the
+    evening before, and whether one did (written)."""
+    series = write_table(_series(spark, data_dir), "house_series")
+    events = incidents.incident_events(incidents.incident_flags(series))
+    days = write_table(risk.building_days(series, events), "building_days")
+    return write_table(risk.risk_forecast(days, first, last), "incident_risk")

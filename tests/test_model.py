@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +57,38 @@ def test_log_keeps_rows_of_earlier_runs(spark, sf0001):
     before = {tuple(r) for r in model.retrain_log_append(spark, sf0001, model_name="first").collect()}
     after = {tuple(r) for r in model.retrain_log_append(spark, sf0001, model_name="second").collect()}
     assert before < after and {r[0] for r in after - before} == {"second"}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_quality_of_runs_is_logged_and_good(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    log = model._stored_log(spark, data_dir)
+    before = {tuple(r) for r in model.read_log(spark, log).collect()}
+    rows = model.forecast_model_quality(spark, data_dir).toPandas()
+    for _, run in rows.groupby("cutoff"):
+        n = run.n_pairs.sum()
+        assert n >= 1000
+        assert (run.model_mae * run.n_pairs).sum() <= (run.naive_mae * run.n_pairs).sum()
+        assert (run.share_inside * run.n_pairs).sum() >= 0.7 * n
+    assert before < {tuple(r) for r in model.read_log(spark, log).collect()}
+    figures = model.read_quality(spark, log).filter("status_relearn = 'success'").toPandas()
+    assert set(zip(figures.cutoff, figures.id_house, strict=True)) == set(zip(rows.cutoff, rows.id_house, strict=True))
+
+
+def test_failed_runs_are_logged_without_figures(spark, sf0001):
+    log = model._stored_log(spark, sf0001)
+    with pytest.raises(ZeroDivisionError), model.logged_run(spark, log, "2026-01-02 03:04:05"):
+        raise ZeroDivisionError
+    assert [r.status_relearn for r in model.read_log(spark, log).filter("model_name = 'model_20260102_030405'").orderBy("status_relearn").collect()] \
+        == ["failed", "started"]
+
+
+def test_house_quality_by_hand(spark):
+    # Made-up readings: two intervals a day apart for building 1, none that pair up for building 2.
+    day, hour = dt.datetime(2026, 3, 1), dt.timedelta(hours=1)
+    series = spark.createDataFrame(
+        [(1, day, 1.0), (1, day + 24 * hour, 3.0), (1, day + hour, None), (1, day + 25 * hour, 5.0), (2, day + 24 * hour, 1.0)],
+        "id_house long, time_5min timestamp_ntz, water_consumption double")
+    forecast = spark.createDataFrame([(h, day + k * hour, 2.5, 2.0, 3.0) for h in (1, 2) for k in (24, 25)],
+                                     "id_house long, ds timestamp_ntz, yhat double, yhat_lower double, yhat_upper double")
+    assert sorted(map(tuple, md.house_quality(forecast, series).collect())) == [(1, 1, 2.0, 0.5, 1.0), (2, 0, None, None, None)]
