@@ -73,3 +73,8 @@ def two_decimals(x: Column | str) -> Column:
 def one_decimal(value: Column) -> Column:
     """A number with one decimal after a point; a dash where there is none."""
     return F.when(value.isNull(), F.lit("—")).otherwise(F.format_string("%.1f", value))
+
+
+def day_text(day: Column | str, missing: str = "Не указана") -> Column:
+    """A date as dd.MM.yyyy, or a text for a missing one."""
+    return F.coalesce(F.date_format(_col(day), "dd.MM.yyyy"), F.lit(missing))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from aquaflow import params
 from aquaflow.functions.exact import as_double, exact, exact_lit, share_exceeds
 from aquaflow.functions.texts import percent_4
+from aquaflow.functions.timefn import epoch_micros
 
 FLAG_COLUMNS = ["id_house", "time_5min", "water_consumption", "water_hot",
                 "diffr_prcnt_5min", "fl_incident_5min", "cnt_incident_5min_1h",
@@ -129,3 +130,30 @@ def incident_revisions(known: DataFrame, final: DataFrame) -> DataFrame:
     return (known.select(*key, F.col("type_incdnt").alias("type_known"))
             .join(final.select(*key, F.col("type_incdnt").alias("type_final")), key, "full_outer")
             .select(*key, "type_known", "type_final", revision.alias("revision")))
+
+
+def incident_response(events: DataFrame, taken_up: DataFrame) -> DataFrame:
+    """Every incident with the command that first took it up.
+
+    ``taken_up`` has the commands that set a working status (``id_house``,
+    ``command_id``, ``status_incident``, ``received_at``).  A command answers the
+    building's latest incident that began no later than it arrived; of several
+    the earliest counts, by arrival and then by id.
+    """
+    w = _by_house()
+    later = w.rowsBetween(1, Window.unboundedFollowing)
+    ended = F.min(F.when(F.col("type_incdnt") == params.EVENT_RESOLVED, F.col("time_5min"))).over(later)
+    starts = (events.withColumn("end_time", ended).filter(F.col("type_incdnt") == params.EVENT_INCIDENT)
+              .select("id_house", F.col("time_5min").alias("start_time"), "end_time"))
+    # Starts and commands in one order of time; at the same time the start comes first.
+    both = starts.select("id_house", "start_time", F.col("start_time").alias("at"), F.lit(None).cast("long").alias("command_id"),
+                         F.lit(None).cast("string").alias("status_incident")).unionByName(
+        taken_up.select("id_house", F.lit(None).cast("timestamp_ntz").alias("start_time"), F.col("received_at").alias("at"),
+                        "command_id", "status_incident"))
+    so_far = Window.partitionBy("id_house").orderBy("at", F.col("start_time").asc_nulls_last(), "command_id")
+    answer = F.min(F.struct(F.col("at").alias("response_time"), "command_id", "status_incident")).alias("a")
+    answers = (both.withColumn("start_time", F.last("start_time", ignorenulls=True).over(so_far))
+               .filter(F.col("command_id").isNotNull() & F.col("start_time").isNotNull()).groupBy("id_house", "start_time").agg(answer))
+    minutes = (epoch_micros("a.response_time") - epoch_micros("start_time")) / 60e6
+    return starts.join(answers, ["id_house", "start_time"], "left").select(
+        "id_house", "start_time", "end_time", "a.command_id", "a.status_incident", "a.response_time", minutes.alias("minutes"))

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aquaflow.functions.ranking import global_position
+from aquaflow.functions.texts import day_text
 from aquaflow.functions.timefn import parse_ts, ts_literal
 
 LOG_SCHEMA = T.StructType([T.StructField("model_name", T.StringType()),
@@ -59,6 +60,17 @@ def retrain_history(log: DataFrame) -> DataFrame:
                            "model_name", "status_relearn")
 
 
+def retrain_overview(log: DataFrame) -> DataFrame:
+    """Per model: its logged runs, how many succeeded and failed, and the day of
+    the last success as text."""
+    def count(status: str) -> Column:
+        return F.count(F.when(F.col("status_relearn") == status, 1)).alias(f"n_{status}")
+
+    last = F.max(F.when(F.col("status_relearn") == "success", F.col("date_relearn")))
+    return log.groupBy("model_name").agg(F.count(F.lit(1)).alias("n_runs"), count("success"), count("failed"),
+                                         day_text(last).alias("last_success"))
+
+
 def _slot(ts: Column) -> Column:
     return (F.hour(ts) * 12 + F.floor(F.minute(ts) / 5)).cast("int")
 

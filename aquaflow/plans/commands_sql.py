@@ -1,5 +1,7 @@
 """Plain-SQL statements of the command jobs (DuckDB dialect, JSON functions)."""
 
+from aquaflow.plans import monitoring_sql
+
 _FALSY = """(json_type(payload, '$.{k}') IS NULL OR json_type(payload, '$.{k}') = 'NULL'
    OR (json_type(payload, '$.{k}') = 'VARCHAR' AND payload->>'$.{k}' = '')
    OR (json_type(payload, '$.{k}') IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND CAST(payload->>'$.{k}' AS DOUBLE) = 0)
@@ -68,3 +70,18 @@ SELECT command_id, id_house, CASE WHEN force THEN 'Green' ELSE h END AS health_o
        CASE WHEN force THEN 'Resolved' ELSE s END AS status_out
 FROM m
 """
+
+INCIDENT_RESPONSE = f"""
+WITH ev AS ({monitoring_sql.INCIDENT_EVENTS}), v AS (SELECT * FROM ({STATUS_COMMAND_VALIDATION}) WHERE accepted),
+applied AS (SELECT * FROM v WHERE set_status AND status_incident IN ('New', 'Work', 'Repair') AND (route = 'create'
+    OR id_house IN (SELECT id_house FROM house_status)
+    OR EXISTS (FROM v c WHERE c.route = 'create' AND c.id_house = v.id_house AND (c.received_at, c.command_id) < (v.received_at, v.command_id)))),
+s AS (SELECT id_house, time_5min AS start_time, lead(time_5min) OVER (PARTITION BY id_house ORDER BY time_5min) AS until,
+        (SELECT min(time_5min) FROM ev e WHERE e.id_house = ev.id_house AND e.time_5min > ev.time_5min AND e.type_incdnt = 2) AS end_time
+      FROM ev WHERE type_incdnt = 1),
+r AS (SELECT s.id_house, start_time, a.*, row_number() OVER (PARTITION BY s.id_house, start_time ORDER BY received_at, command_id) AS k
+      FROM s JOIN applied a ON a.id_house = s.id_house AND received_at >= start_time AND (until IS NULL OR received_at < until))
+SELECT s.id_house, s.start_time, end_time, command_id, status_incident, received_at AS response_time,
+       date_diff('microsecond', s.start_time, received_at) / 60e6 AS minutes
+FROM s LEFT JOIN r ON r.id_house = s.id_house AND r.start_time = s.start_time AND k = 1
+"""

@@ -34,3 +34,5 @@ SAMPLE_SEED = 42
 RISK_FIRST_DAY, RISK_LAST_DAY = "2026-03-16", "2026-03-22"
 #: Cutoffs of the retraining runs whose forecasts are measured on the two days after.
 QUALITY_CUTOFFS = ("2026-03-14 00:00:00", "2026-03-21 00:00:00")
+#: Days between which period statistics are given.
+STATISTICS_FIRST_DAY, STATISTICS_LAST_DAY = "2026-03-02", "2026-03-22"

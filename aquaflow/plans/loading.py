@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from aquaflow.operators import quality
+from aquaflow.operators import differences, faults, periods, quality
+from aquaflow.operators.series import current_meter_rows, house_series
 from aquaflow.plans import defaults
 from aquaflow.plans.store import new_run_path, write_table
 from aquaflow.sources import readings as rd
@@ -72,10 +73,25 @@ def reporting_counts_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_constant_runs(spark: SparkSession, data_dir: str, min_intervals: int = 24) -> DataFrame:
     """Stuck meters: runs of identical readings of at least two hours."""
-    from aquaflow.operators.series import current_meter_rows
     return quality.constant_runs(current_meter_rows(read_table(spark, data_dir, "water_readings")), min_intervals)
 
 
+def meter_fault_signs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surges of cold water and the drift of hot against cold water, per meter."""
+    raw = read_table(spark, data_dir, "water_readings")
+    owners = quality.reading_gaps(raw).select("meter_id", "id_house")
+    return faults.fault_signs(current_meter_rows(raw)).join(owners, "meter_id").select("meter_id", "id_house", *faults.SIGNS)
+
+
+def period_statistics_approx(spark: SparkSession, data_dir: str, first: str = defaults.STATISTICS_FIRST_DAY,
+                             last: str = defaults.STATISTICS_LAST_DAY) -> DataFrame:
+    """Reporting buildings and meters and usual deviations for every range of
+    days, from one stored summary per day (written)."""
+    raw = read_table(spark, data_dir, "water_readings")
+    hourly = differences.hourly_diff(differences.hourly_rollup(house_series(raw)))
+    return periods.range_statistics(write_table(periods.daily_summaries(raw, hourly), "daily_summaries"), first, last)
+
+
 def meter_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay per meter and day: median, 95th percentile, maximum."""
     return quality.reporting_delay(read_table(spark, data_dir, "water_readings"))

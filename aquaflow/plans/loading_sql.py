@@ -122,3 +122,21 @@ SELECT CAST(time_5min AS DATE) AS day, l.h AS limit_hours, count(*) AS n_rows,
 FROM water_readings, (VALUES (1), (2), (6), (24)) l(h)
 GROUP BY CAST(time_5min AS DATE), l.h
 """
+
+# Thresholds are compared in whole numbers of 1e-9 m³, so that ties don't depend on rounding.
+METER_FAULT_SIGNS = f"""
+WITH loaded AS ({READINGS_LOAD}), gaps AS ({READING_GAPS}),
+x AS (SELECT *, CAST(round_even(water_consumption * 1e9, 0) AS BIGINT) AS cold FROM loaded),
+m AS (SELECT meter_id, cold, median(cold) OVER (PARTITION BY meter_id ORDER BY time_5min
+        RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 HOUR FOLLOWING) AS usual FROM x),
+s AS (SELECT meter_id, count(*) FILTER (cold > 10000000 AND cold > 3 * usual) AS n_surges FROM m GROUP BY meter_id),
+d AS (SELECT meter_id, CAST(time_5min AS DATE) AS day, sum(water_consumption) AS cold, sum(water_hot) AS hot
+      FROM loaded WHERE water_consumption IS NOT NULL AND water_hot IS NOT NULL GROUP BY ALL
+      HAVING round(sum(water_consumption), 9) > 0.05),
+p AS (SELECT a.meter_id, median(((b.cold - b.hot) / b.cold - (a.cold - a.hot) / a.cold) / (b.day - a.day)) AS drift
+      FROM d a JOIN d b ON a.meter_id = b.meter_id AND a.day < b.day GROUP BY a.meter_id),
+n AS (SELECT meter_id, count(*) AS n_days, max(day) - min(day) AS span FROM d GROUP BY meter_id)
+SELECT s.meter_id, gaps.id_house, n_surges, coalesce(n_days, 0) AS n_days, CASE WHEN n_days >= 7 THEN drift END AS drift_per_day,
+       coalesce(n_days >= 7 AND abs(drift) * span > 0.1, false) AS drifting
+FROM s JOIN gaps USING (meter_id) LEFT JOIN n USING (meter_id) LEFT JOIN p USING (meter_id)
+"""

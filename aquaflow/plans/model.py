@@ -75,6 +75,11 @@ def retrain_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return md.retrain_history(read_table(spark, data_dir, "retrain_log"))
 
 
+def retrain_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs, successes and failures per forecast model."""
+    return md.retrain_overview(read_table(spark, data_dir, "retrain_log"))
+
+
 def forecast_retrain(spark: SparkSession, data_dir: str, cutoff: str = defaults.RETRAIN_CUTOFF,
                      horizon_end: str = defaults.RETRAIN_HORIZON_END, now: str = defaults.RETRAIN_NOW,
                      model_name: str | None = None) -> DataFrame:

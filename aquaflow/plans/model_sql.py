@@ -11,3 +11,10 @@ SELECT CAST(row_number() OVER (ORDER BY date_relearn DESC NULLS FIRST, model_nam
        strftime(date_relearn, '%Y-%m-%d') AS date, model_name, status_relearn
 FROM retrain_log
 """
+
+RETRAIN_OVERVIEW = """
+SELECT model_name, count(*) AS n_runs, count(*) FILTER (status_relearn = 'success') AS n_success,
+       count(*) FILTER (status_relearn = 'failed') AS n_failed,
+       coalesce(strftime(max(date_relearn) FILTER (status_relearn = 'success'), '%d.%m.%Y'), 'Не указана') AS last_success
+FROM retrain_log GROUP BY model_name
+"""

@@ -23,6 +23,7 @@ JOBS = [
     ("table_column_list", loading_sql.TABLE_COLUMN_LIST),
     ("meter_reporting_delay", loading_sql.METER_REPORTING_DELAY),
     ("late_row_share", loading_sql.LATE_ROW_SHARE),
+    ("meter_fault_signs", loading_sql.METER_FAULT_SIGNS),
 ]
 
 

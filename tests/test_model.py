@@ -15,7 +15,8 @@ from tests.compare import assert_same_rows, duck_rows
 
 
 @pytest.mark.parametrize("name,sql", [("retrain_log_append", model_sql.RETRAIN_LOG_APPEND),
-                                      ("retrain_history", model_sql.RETRAIN_HISTORY)])
+                                      ("retrain_history", model_sql.RETRAIN_HISTORY),
+                                      ("retrain_overview", model_sql.RETRAIN_OVERVIEW)])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_job_matches_sql(spark, request, folder, name, sql):
     data_dir = request.getfixturevalue(folder)
