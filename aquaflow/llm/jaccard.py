@@ -34,7 +34,7 @@ PARITY = 16
 LONG, WIDE = 800, 512
 #: Sets of one n-gram that are compared in one place; larger groups are cut in blocks.
 BLOCK = 2048
-STEP_PAIRS = 1 << 20
+STEP_PAIRS = 1 << 18
 
 
 def least_overlap(n, percent: int):
@@ -183,7 +183,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     Each filter fetches its columns only for sets that are still in a pair.
     """
     def with_sides(pairs, *columns):
-        ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        ids = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id")))
         asked = sets.select("set_id", *columns).join(ids, "set_id", "left_semi")
         for name in ("a", "b"):
             pairs = pairs.join(asked.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns)), name)
@@ -209,18 +209,21 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs
 
 
-def _unlinked_pairs(postings: DataFrame, percent: int, nearest: bool) -> DataFrame:
+def _unlinked_pairs(postings: DataFrame, sets: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of sets in different components that share an n-gram and pass the
     filters on sizes and parity bits; with ``nearest`` only each set's pair with
     the fewest differing bits.
 
-    ``postings`` has ``token``, ``set_id``, ``component``, ``n`` and ``bits``.
-    Blocks of a large group meet in pairs, each in a place of its own.
+    ``postings`` has ``token``, ``set_id`` and ``component``.  Groups of more than
+    BLOCK sets are listed first; their blocks meet in pairs, each in a place of
+    its own.
     """
-    sizes = postings.groupBy("token").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (postings.join(sizes, "token").withColumn("own", own).withColumn("other", other)
+    large = (postings.groupBy("token").count().where(F.col("count") > BLOCK)
+             .select("token", F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")))
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
+    dealt = (postings.join(stored(large, "large-groups"), "token", "left").join(sets.select("set_id", "n", "bits"), "set_id")
+             .withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
              .select("token", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
                      "own", "set_id", "component", "n", "bits"))
 
@@ -301,14 +304,13 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     hubs = postings.groupBy("token").agg(hub.alias("hub"), F.count("*").alias("k")).where("k > 1").select("token", "hub.set_id")
     tied = (postings.select("token", F.col("set_id").alias("a")).join(hubs.withColumnRenamed("set_id", "b"), "token")
             .where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = stored(_verified(tied, full, percent), "links-to-hubs")
-    groups = components(links)
+    groups = components(_verified(tied, full, percent))
     for nearest in (True, False):
         # Components only grow together, so n-grams of one component are settled for good.
         postings = _open_postings(postings.select("token", "set_id"), groups)
-        more = _verified(_unlinked_pairs(postings.join(full.select("set_id", "n", "bits"), "set_id"), percent, nearest), full, percent)
-        links = stored(links.unionByName(more), "links")
-        groups = components(links)
+        more = _verified(_unlinked_pairs(postings, full, percent, nearest), full, percent)
+        if not more.isEmpty():
+            groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     named = sets.select("doc_id", "text_key", "n", "set_id").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     return named.select("doc_id", "text_key", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("component"))
