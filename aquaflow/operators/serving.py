@@ -91,7 +91,8 @@ def _filtered(rows: DataFrame, colour: str | None, label: str | None, search: st
         stored = label_to_status(label)
         rows = rows.filter(F.col("status_incident").isNull() if stored is None else F.col("status_incident") == stored)
     if search:
-        found = [F.coalesce(F.col(c).ilike(f"%{search}%"), F.lit(False)) for c in ("_simple", "_full")]
+        pattern = "%" + search.replace("\\", "\\\\") + "%"
+        found = [F.coalesce(F.col(c).ilike(pattern), F.lit(False)) for c in ("_simple", "_full")]
         rows = rows.filter(found[0] | found[1])
     return rows
 
@@ -120,7 +121,7 @@ def house_list_page(status: DataFrame, registry: DataFrame, region: str, colour:
     if sort not in LIST_COLUMNS:
         raise ValueError(f"sort must be one of {LIST_COLUMNS}, got {sort!r}")
     rows = _filtered(house_list_rows(status_with_registry(status, registry), region), colour, label, search).select(*LIST_COLUMNS)
-    key = F.col(sort).cast("bigint") if sort in ("unom", "house_id") else F.collate(sort, collation)
+    key = F.col(sort).cast("bigint") if sort == "unom" else F.collate(sort, collation)
     order = key.desc_nulls_last() if descending else key.asc_nulls_first()
     return global_position(rows, [order, F.col("house_id").cast("bigint").asc()]).select("position", *LIST_COLUMNS)
 

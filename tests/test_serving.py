@@ -127,3 +127,11 @@ def test_list_page_joins_all_filters(spark, sf001, descending):
     sign = -1 if descending else 1
     keys = [(sign * int(r.unom), int(r.house_id)) for r in page]
     assert keys == sorted(keys)
+
+
+def test_page_sorts_building_ids_as_text(spark, sf0001):
+    status = spark.createDataFrame([(h, h, None, "Green") for h in (2, 13, 21)], "id_house long, unom long, status_incident string, house_health string")
+    registry = spark.createDataFrame([(h, h, f"ул. {h}\\", None, None, None, None) for h in (2, 13, 21)],
+                                     "id_house long, unom long, address string, simple_address string, district string, n_fias string, nreg string")
+    assert [r.house_id for r in sv.house_list_page(status, registry, "Заречье", sort="house_id").orderBy("position").collect()] == ["13", "2", "21"]
+    assert [r.house_id for r in sv.house_list_search(status, registry, "Заречье", "3\\").collect()] == ["13"]
