@@ -34,7 +34,8 @@ PARITY = 16
 LONG, WIDE = 800, 512
 #: Sets of one n-gram that are compared in one place; larger groups are cut in blocks.
 BLOCK = 2048
-STEP_PAIRS = 1 << 18
+#: Pairs of one step, which keeps each set's nearest partner, and pairs whose bits are held at once.
+STEP_PAIRS, HELD_PAIRS = 1 << 20, 1 << 16
 
 
 def least_overlap(n, percent: int):
@@ -246,7 +247,9 @@ def _unlinked_pairs(postings: DataFrame, sets: DataFrame, percent: int, nearest:
             small, large = np.minimum(n[left], n[right]), np.maximum(n[left], n[right])
             keep = (part[left] != part[right]) & (100 * small >= percent * large) & (~across[left] | (own[left] != own[right]))
             left, right = left[keep], right[keep]
-            differing = np.bitwise_count(bits[left] ^ bits[right]).sum(1, dtype=np.int64)
+            differing = np.concatenate([
+                np.bitwise_count(bits[left[k:k + HELD_PAIRS]] ^ bits[right[k:k + HELD_PAIRS]]).sum(1, dtype=np.int64)
+                for k in range(0, max(1, len(left)), HELD_PAIRS)])
             keep = differing * (100 + percent) <= (n[left] + n[right]) * (100 - percent)
             left, right, differing = left[keep], right[keep], differing[keep]
             if nearest and len(left):
