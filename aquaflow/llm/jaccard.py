@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aquaflow.llm.links import components
-from aquaflow.llm.shared import stored
+from aquaflow.llm.shared import perhaps_among, stored
 from aquaflow.llm.textbytes import byte_array, mix, ragged, shingles, steps
 from aquaflow.session import importable_on_workers
 
@@ -30,8 +30,9 @@ ORDERS = (0, 1, 2)
 MORE = 8
 #: 64-bit words of a set's parity bits.
 PARITY = 16
-#: Sets from this size on also have wide parity bits, so that long texts stay apart too.
-LONG, WIDE = 800, 512
+#: Sets from this size on also have wide parity bits.  Unlike sets differ in about half of their bits, which tells them
+#: apart up to some 2,300 n-grams with short bits and 27,000 with wide ones; beyond, the other filters do.
+LONG, WIDE = 1600, 192
 #: Sets of one n-gram that are compared in one place; larger groups are cut in blocks.
 BLOCK = 2048
 #: Pairs of one step, which keeps each set's nearest partner, and pairs whose bits are held at once.
@@ -152,7 +153,8 @@ def _partnered(sets: DataFrame, percent: int) -> DataFrame:
 
 def _full_sets(docs: DataFrame, chosen: DataFrame, words: int, percent: int) -> DataFrame:
     """All n-grams of the chosen sets, their first ones under each order and their parity bits."""
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text").alias("d").join(
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    texts = perhaps_among(keyed, chosen, "doc_id", "text_key").alias("d").join(
         chosen.alias("c"), F.expr("d.text_key = c.text_key AND d.doc_id <=> c.doc_id")).select("set_id", "typical", "text")
 
     def run(batches):
@@ -177,15 +179,16 @@ def _may_link(n: Column, m: Column, differing: Column, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differing * (100 + percent) <= (n + m) * (100 - percent))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, percent: int, bits: str = "bits") -> DataFrame:
     """The pairs (``a``, ``b``) that link: cheap filters first, then the other
-    orders' first n-grams, then all n-grams.
+    orders' first n-grams, then all n-grams.  ``bits`` is ``wide`` for pairs that
+    have passed the filter on the short parity bits.
 
     Each filter fetches its columns only for sets that are still in a pair.
     """
     def with_sides(pairs, *columns):
         ids = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id")))
-        asked = sets.select("set_id", *columns).join(ids, "set_id", "left_semi")
+        asked = perhaps_among(sets.select("set_id", *columns), ids, "set_id")
         for name in ("a", "b"):
             pairs = pairs.join(asked.select(F.col("set_id").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in columns)), name)
         return pairs
@@ -199,11 +202,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     for c in others:
         share &= F.arrays_overlap(f"{c}_a", f"{c}_b")
     both_long = (F.size("wide_a") > 0) & (F.size("wide_b") > 0)
-    alike = _may_link(F.col("n_a"), F.col("n_b"), F.when(both_long, differing("wide")).otherwise(differing("bits")), percent)
+    short = F.lit(0) if bits == "wide" else differing("bits")
+    alike = _may_link(F.col("n_a"), F.col("n_b"), F.when(both_long, differing("wide")).otherwise(short), percent)
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
     link = 100 * both >= percent * (F.size("tokens_a") + F.size("tokens_b") - both)
     pairs = stored(pairs, "pairs")
-    for columns, passes in ((["n", "bits", "wide"], alike), (others, share), (["tokens"], link)):
+    for columns, passes in ((["n", *{bits, "wide"}], alike), (others, share), (["tokens"], link)):
         if pairs.isEmpty():
             break
         pairs = stored(with_sides(pairs, *columns).where(passes).select("a", "b"), "pairs")
@@ -287,10 +291,17 @@ def _unlinked_pairs(postings: DataFrame, sets: DataFrame, percent: int, nearest:
 
 def _open_postings(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """Those ``postings`` (``token``, ``set_id``) whose n-gram occurs in sets of
-    different components, with each set's component."""
+    different components, with each set's component.
+
+    Of n-grams that occur in the very same sets, as those of one shared passage
+    often do, one stands for all: they would bring together the same pairs.
+    """
     part = postings.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
         "token", "set_id", F.coalesce("component", "set_id").alias("component"))
-    mixed = part.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("token")
+    same_sets = {"k": F.count("*"), "one": F.bit_xor(F.xxhash64("set_id")), "two": F.bit_xor(F.xxhash64("set_id", F.lit(1)))}
+    mixed = (part.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y"),
+                                       *(v.alias(k) for k, v in same_sets.items()))
+             .where("x != y").groupBy(*same_sets).agg(F.min("token").alias("token")).select("token"))
     return stored(part.join(mixed, "token"), "open-shingles")
 
 
@@ -311,7 +322,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     for nearest in (True, False):
         # Components only grow together, so n-grams of one component are settled for good.
         postings = _open_postings(postings.select("token", "set_id"), groups)
-        more = _verified(_unlinked_pairs(postings, full, percent, nearest), full, percent)
+        more = _verified(_unlinked_pairs(postings, full, percent, nearest), full, percent, "wide")
         if not more.isEmpty():
             groups = components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 

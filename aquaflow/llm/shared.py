@@ -9,10 +9,14 @@ from __future__ import annotations
 import uuid
 
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aquaflow.session import checkpoint_root, importable_on_workers
 
+#: 64-bit words of :func:`perhaps_among`'s filter.  It has a row a word at most, so it can be broadcast at any size of the data.
+FILTER_WORDS = 1 << 18
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder of its own for one run of a step."""
@@ -27,6 +31,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def perhaps_among(rows: DataFrame, keys: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` without most of those whose ``columns`` have no equal row in ``keys``.
+
+    A filter of fixed size drops them where they are read, so that a join with
+    ``keys`` needn't shuffle them.  No row whose key is there is lost; with very
+    many keys the filter lets more of the others through.
+    """
+    value = F.xxhash64(*columns)
+    word = F.pmod(value, F.lit(FILTER_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftright(value, 32), F.lit(64)).cast("int"))
+    known = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bit).alias("filter_bits"))
+    return (rows.join(F.broadcast(known), word == F.col("filter_word"))
+            .where(F.col("filter_bits").bitwiseAND(bit) != 0).select(*rows.columns))
+
+
 def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a folder and the folder's path in it."""
     return pafs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("file:") else f"file://{uri}")
