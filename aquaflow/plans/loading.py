@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from aquaflow.operators import differences, faults, periods, quality
+from aquaflow.operators import differences, faults, gaps, periods, quality
 from aquaflow.operators.series import current_meter_rows, house_series
 from aquaflow.plans import defaults
 from aquaflow.plans.store import new_run_path, write_table
@@ -92,6 +92,11 @@ def period_statistics_approx(spark: SparkSession, data_dir: str, first: str = de
     return periods.range_statistics(write_table(periods.daily_summaries(raw, hourly), "daily_summaries"), first, last)
 
 
+def readings_gap_fill(current: DataFrame) -> DataFrame:
+    """Current meter rows completed by estimates, which are marked (written)."""
+    return write_table(gaps.completed(current), "readings_completed")
+
+
 def meter_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay per meter and day: median, 95th percentile, maximum."""
     return quality.reporting_delay(read_table(spark, data_dir, "water_readings"))
