@@ -1,78 +1,41 @@
 """Hourly rollup maintained from the telemetry stream.
 
 A row counts only if it arrives (received_at) at most ``grace_hours`` after
-its hour has ended; later rows are dropped by an explicit filter.  The
-stream arrives in received_at order and no row arrives before its own
-interval, so an accepted row's hour ends at most ``grace_hours`` before the
-newest interval seen, and the row itself may be an hour older than that end.
-A watermark on the interval time that waits ``grace_hours`` and that hour
-(plus one interval) never drops a row the rule accepts, and an hour is final
-once the watermark passes its end.  A row whose interval lies after its own
-arrival comes from a clock ahead of time; it would move the watermark for all
-meters, so it doesn't count.
-
-Three chained event-time aggregations, all built-in and kept in state only
-until final: current row per meter interval (latest received_at, ties by
-larger cold then hot), building sum per interval, hourly sums and interval
-count per building.  Sums are exact (whole units of 1e-9 m³), so the
-result does not depend on how the stream is cut into batches.
+its hour has ended; see ``final_rows``.  An hour's intervals all have the same
+limit, so they become final together, and the hour is summed and stored once.
+Sums are exact (whole units of 1e-9 m³), so the result does not depend on how
+the stream is cut into batches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from aquaflow.functions.exact import as_double, exact
 from aquaflow.functions.timefn import hours, trunc_hour
-from aquaflow.streaming.sources import drop_heartbeats, event_time, is_heartbeat, run_to_end, watermark_delay
+from aquaflow.operators.differences import hourly_rollup
+from aquaflow.operators.series import building_series
+from aquaflow.sources.versions import read_parts
+from aquaflow.streaming.final_rows import BATCH, release_final, run_batches, write_batch
 
-HOURLY_COLUMNS = ["id_house", "time_1hour", "water_cold", "water_hot", "n_readings"]
+HOURLY_SCHEMA = T.StructType([T.StructField("id_house", T.LongType()), T.StructField("time_1hour", T.TimestampNTZType()),
+                              T.StructField("water_cold", T.DoubleType()), T.StructField("water_hot", T.DoubleType()),
+                              T.StructField("n_readings", T.LongType()), BATCH])
+HOURLY_COLUMNS = HOURLY_SCHEMA.fieldNames()[:-1]
 
 
-def accepted_within(hours_after_hour_end: int) -> "F.Column":
+def hour_limit(grace_hours: int) -> Column:
     """Lateness rule: received at most N hours after the end of its hour."""
-    return F.col("received_at") <= trunc_hour("time_5min") + hours(1 + hours_after_hour_end)
-
-
-def current_meter_rows_stream(watermarked: DataFrame) -> DataFrame:
-    """Current row per meter interval of a watermarked stream: received last,
-    ties to the larger cold then hot value (nulls lowest), then the larger
-    building id.  Emitted once the watermark has passed the interval."""
-    order_key = F.struct(F.col("received_at"), F.col("water_consumption").isNotNull(),
-                         F.coalesce("water_consumption", F.lit(0.0)), F.col("water_hot").isNotNull(),
-                         F.coalesce("water_hot", F.lit(0.0)), F.col("id_house"))
-    return (watermarked.groupBy("meter_id", "event_time", "time_5min")
-            .agg(F.max_by(F.struct("id_house", "water_consumption", "water_hot"), order_key).alias("r"))
-            .select("meter_id", "event_time", "time_5min", "r.id_house", "r.water_consumption", "r.water_hot"))
-
-
-def hourly_rollup_stream(stream: DataFrame, grace_hours: int = 2) -> DataFrame:
-    """Streaming DataFrame of final hourly rows (append mode)."""
-    on_time = accepted_within(grace_hours) & (F.col("time_5min") <= F.col("received_at"))
-    kept = (stream.filter(on_time | is_heartbeat())
-            .withColumn("event_time", event_time("time_5min"))
-            .withWatermark("event_time", watermark_delay(grace_hours + 1))
-            .transform(drop_heartbeats))
-    current = (current_meter_rows_stream(kept)
-               .select("event_time", "time_5min", "id_house", exact("water_consumption").alias("c"),
-                       exact("water_hot").alias("h")))
-    per_interval = (current.groupBy("id_house", "event_time", "time_5min")
-                    .agg(F.sum("c").alias("c"), F.sum("h").alias("h")))
-    hourly = (per_interval.groupBy("id_house", F.window("event_time", "1 hour").alias("w"))
-              .agg(F.sum("c").alias("c"), F.sum("h").alias("h"), F.count(F.lit(1)).alias("n_readings"),
-                   F.min("time_5min").alias("_first")))
-    return hourly.select("id_house", trunc_hour("_first").alias("time_1hour"),
-                         as_double(F.col("c")).alias("water_cold"), as_double(F.col("h")).alias("water_hot"),
-                         "n_readings")
+    return trunc_hour("time_5min") + hours(1 + grace_hours)
 
 
 def run_hourly_rollup_stream(spark: SparkSession, stream: DataFrame, sink_path: str, checkpoint: str,
                              grace_hours: int = 2) -> DataFrame:
-    """Append final hours to the Parquet sink until the input is consumed;
-    returns the sink.  A restart resumes from ``checkpoint``."""
-    query = (hourly_rollup_stream(stream, grace_hours).writeStream.format("parquet")
-             .option("path", sink_path).option("checkpointLocation", checkpoint)
-             .outputMode("append").trigger(availableNow=True).start())
-    run_to_end(query)
-    return spark.read.parquet(sink_path).select(*HOURLY_COLUMNS)
+    """Append final hours to the table below ``sink_path`` until the input is
+    consumed; returns it.  A restart resumes from ``checkpoint``."""
+    def take(batch: DataFrame, batch_id: int) -> None:
+        final = release_final(batch, batch_id, f"{sink_path}/readings", hour_limit(grace_hours))
+        write_batch(hourly_rollup(building_series(final)), f"{sink_path}/hours", batch_id)
+
+    run_batches(stream, checkpoint, take)
+    return read_parts(spark, f"{sink_path}/hours", "batch_id", HOURLY_SCHEMA).select(*HOURLY_COLUMNS)
