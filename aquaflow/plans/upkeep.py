@@ -34,7 +34,7 @@ def replace_house_readings(spark: SparkSession, table_path: str, corrections: Da
     days = old_days.union(new_days).distinct()
     kept = (stored.join(days, "day", "left_semi").join(chosen, "id_house", "left_anti")
             .select(*rd.CLEAN_COLUMNS))
-    replaced = kept.unionByName(series_ops.current_meter_rows(corrections).select(*rd.CLEAN_COLUMNS))
+    replaced = kept.unionByName(rd.current_rows(corrections))
     rd.write_clean(replaced, table_path, days)
     current = (rd.read_clean(spark, table_path).join(chosen, "id_house", "left_semi")
                .select("id_house", "meter_id", "time_5min", "water_consumption", "water_hot", "received_at"))
