@@ -12,7 +12,7 @@ The model is a per-building daily profile with a level correction:
 * band: the building's 5th and 95th percentile of training residuals,
   scaled by the level.
 
-Training and scoring are grouped aggregations and joins distributed by
+Training works on windows of one building's readings, scoring on a join by
 building and slot; the forecast grid is generated per building with
 ``sequence``.
 """
@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,56 +84,50 @@ def training_window(series: DataFrame, cutoff: str | dt.datetime) -> DataFrame:
     return series.filter(F.col("time_5min") < ts_literal(parse_ts(cutoff)))
 
 
-def train_profile(series: DataFrame, cutoff: str | dt.datetime, eligible_days: int = 7, min_readings: int = 288) -> tuple[DataFrame, DataFrame]:
+def train_profile(series: DataFrame, cutoff: str | dt.datetime, eligible_days: int = 7, min_readings: int = 288) -> DataFrame:
     """Fit the per-building shape, level and band.
 
     Buildings qualify with at least ``min_readings`` non-null cold readings in
-    the ``eligible_days`` days before ``cutoff``.  Returns (shape, stats):
-    shape = id_house, weekend, slot, shape; stats = id_house, level, lo, hi,
-    fallback.
+    the ``eligible_days`` days before ``cutoff``.  Returns a row per building,
+    weekend or not, and slot: its ``shape``, and the building's level, lo, hi and
+    fallback.  The readings are shuffled once, by building; windows over its slots
+    and over all of it then see each reading once.
     """
     cut = parse_ts(cutoff)
     end = ts_literal(cut)
     ts = F.col("time_5min")
-    train = (series.filter((ts < end) & F.col("water_consumption").isNotNull())
+    train = (series.filter((ts < end) & F.col("id_house").isNotNull() & F.col("water_consumption").isNotNull())
              .select("id_house", _weekend(ts).alias("weekend"), _slot(ts).alias("slot"),
                      (ts >= ts_literal(cut - dt.timedelta(days=1))).alias("last_day"),
                      (ts >= ts_literal(cut - dt.timedelta(days=eligible_days))).alias("recent"),
                      F.col("water_consumption").alias("cold")))
-    eligible = (train.groupBy("id_house")
-                .agg(F.count(F.when(F.col("recent"), 1)).alias("_n"), F.median("cold").alias("fallback"))
-                .filter(F.col("_n") >= min_readings).drop("_n"))
-    train = train.join(eligible.select("id_house"), "id_house", "left_semi")
-    shape = train.groupBy("id_house", "weekend", "slot").agg(F.median("cold").alias("shape"))
-    fitted = train.join(shape, ["id_house", "weekend", "slot"])
-    stats = (fitted.groupBy("id_house")
-             .agg(F.sum(F.when(F.col("last_day"), F.col("cold"))).alias("_actual"),
-                  F.sum(F.when(F.col("last_day"), F.col("shape"))).alias("_fit"),
-                  F.percentile_approx(F.col("cold") - F.col("shape"), [0.05, 0.95], 10000).alias("_q"))
-             .join(eligible, "id_house")
-             .select("id_house",
-                     F.coalesce(F.when(F.col("_fit") > 0, F.col("_actual") / F.col("_fit")), F.lit(1.0))
-                     .alias("level"),
-                     F.least(F.col("_q")[0], F.lit(0.0)).alias("lo"),
-                     F.greatest(F.col("_q")[1], F.lit(0.0)).alias("hi"),
-                     "fallback"))
-    return shape, stats
-
-
-def forecast_profile(shape: DataFrame, stats: DataFrame, start: str | dt.datetime,
-                     end: str | dt.datetime) -> DataFrame:
+    house, slot = Window.partitionBy("id_house"), Window.partitionBy("id_house", "weekend", "slot").orderBy("cold")
+    whole_slot = slot.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    fitted = (train.repartition("id_house")
+              .withColumns({"shape": F.percentile("cold", 0.5).over(whole_slot), "_first": F.row_number().over(slot) == 1})
+              .withColumns({"_n": F.count(F.when(F.col("recent"), 1)).over(house), "fallback": F.median("cold").over(house),
+                            "_actual": F.sum(F.when(F.col("last_day"), F.col("cold"))).over(house),
+                            "_fit": F.sum(F.when(F.col("last_day"), F.col("shape"))).over(house),
+                            "_q": F.percentile_approx(F.col("cold") - F.col("shape"), [0.05, 0.95], 10000).over(house)}))
+    return (fitted.filter(F.col("_first") & (F.col("_n") >= min_readings))
+            .select("id_house", "weekend", "slot", "shape",
+                    F.coalesce(F.when(F.col("_fit") > 0, F.col("_actual") / F.col("_fit")), F.lit(1.0)).alias("level"),
+                    F.least(F.col("_q")[0], F.lit(0.0)).alias("lo"),
+                    F.greatest(F.col("_q")[1], F.lit(0.0)).alias("hi"),
+                    "fallback"))
+
+
+def forecast_profile(profile: DataFrame, start: str | dt.datetime, end: str | dt.datetime) -> DataFrame:
     """Five-minute forecasts from ``start`` (included) to ``end`` (excluded)
-    for every trained building."""
+    for every building of a trained ``profile``."""
     last = parse_ts(end) - dt.timedelta(minutes=5)
-    grid = stats.select("id_house", "level", "lo", "hi", "fallback",
-                        F.explode(F.sequence(ts_literal(start), ts_literal(last),
-                                             F.expr("INTERVAL 5 MINUTES"))).alias("ds"))
-    other = shape.select("id_house", (~F.col("weekend")).alias("weekend"), "slot",
-                         F.col("shape").alias("_other"))
-    scored = (grid.withColumn("weekend", _weekend(F.col("ds"))).withColumn("slot", _slot(F.col("ds")))
-              .join(shape, ["id_house", "weekend", "slot"], "left")
-              .join(other, ["id_house", "weekend", "slot"], "left")
-              .withColumn("_base", F.coalesce("shape", "_other", "fallback")))
+    shapes = profile.groupBy("id_house", "slot").agg(F.max(F.when(F.col("weekend"), F.col("shape"))).alias("_weekend"),
+                                                     F.max(F.when(~F.col("weekend"), F.col("shape"))).alias("_weekday"))
+    houses = profile.groupBy("id_house").agg(*(F.max(c).alias(c) for c in ("level", "lo", "hi", "fallback")))
+    grid = houses.select("*", F.explode(F.sequence(ts_literal(start), ts_literal(last), F.expr("INTERVAL 5 MINUTES"))).alias("ds"))
+    scored = (grid.withColumn("slot", _slot(F.col("ds"))).join(shapes, ["id_house", "slot"], "left")
+              .withColumn("_base", F.when(_weekend(F.col("ds")), F.coalesce("_weekend", "_weekday", "fallback"))
+                          .otherwise(F.coalesce("_weekday", "_weekend", "fallback"))))
     level = F.col("level")
     return scored.select("id_house", "ds", (F.col("_base") * level).alias("yhat"),
                          ((F.col("_base") + F.col("lo")) * level).alias("yhat_lower"),

@@ -95,10 +95,10 @@ def forecast_retrain(spark: SparkSession, data_dir: str, cutoff: str = defaults.
 
 def _trained_forecast(series: DataFrame, cutoff: str, horizon_end: str) -> DataFrame:
     """Train on the series before ``cutoff`` and write the forecast up to ``horizon_end``."""
-    # The training slice feeds several aggregations; it is stored once.
     window = write_table(md.training_window(series, cutoff), "forecast_training_series")
-    shape, stats = md.train_profile(window, cutoff)
-    return write_table(md.forecast_profile(shape, stats, cutoff, horizon_end), "forecast_model")
+    # The forecast needs the profile's shapes and its buildings; it is trained once.
+    profile = write_table(md.train_profile(window, cutoff), "forecast_profile")
+    return write_table(md.forecast_profile(profile, cutoff, horizon_end), "forecast_model")
 
 
 @contextmanager

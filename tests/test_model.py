@@ -12,6 +12,7 @@ from aquaflow.operators import series
 from aquaflow.plans import model, model_sql
 from aquaflow.sources.tables import read_table
 from tests.compare import assert_same_rows, duck_rows
+from tests.test_clean_table import shuffles
 
 
 @pytest.mark.parametrize("name,sql", [("retrain_log_append", model_sql.RETRAIN_LOG_APPEND),
@@ -93,3 +94,15 @@ def test_house_quality_by_hand(spark):
     forecast = spark.createDataFrame([(h, day + k * hour, 2.5, 2.0, 3.0) for h in (1, 2) for k in (24, 25)],
                                      "id_house long, ds timestamp_ntz, yhat double, yhat_lower double, yhat_upper double")
     assert sorted(map(tuple, md.house_quality(forecast, series).collect())) == [(1, 1, 2.0, 0.5, 1.0), (2, 0, None, None, None)]
+
+
+def test_training_shuffles_readings_once(spark):
+    # Made-up readings of two weekdays and, for building 2, too few of them.
+    start = dt.datetime(2026, 3, 2)
+    rows = [(h, start + k * dt.timedelta(minutes=5), float(1 + k // 288)) for h, n in ((1, 576), (2, 200)) for k in range(n)]
+    series = spark.createDataFrame(rows, "id_house long, time_5min timestamp_ntz, water_consumption double")
+    profile = md.train_profile(series, "2026-03-04 00:00:00")
+    assert shuffles(profile) == 1
+    assert {tuple(r)[3:] for r in profile.collect()} == {(1.5, 2.0 / 1.5, -0.5, 0.5, 1.5)} and profile.count() == 288
+    forecast = md.forecast_profile(profile, "2026-03-07 00:00:00", "2026-03-07 01:00:00").collect()
+    assert len(forecast) == 12 and {tuple(map(float, r[2:])) for r in forecast} == {(2.0, 2.0 / 1.5, 2.0 * 2.0 / 1.5)}
