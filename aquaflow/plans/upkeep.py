@@ -33,7 +33,7 @@ def replace_house_readings(spark: SparkSession, table_path: str, corrections: Da
     new_days = corrections.select(F.to_date("time_5min").alias("day"))
     days = old_days.union(new_days).distinct()
     kept = (stored.join(days, "day", "left_semi").join(chosen, "id_house", "left_anti")
-            .select(*rd.CLEAN_COLUMNS))
+            .select(*rd.CLEAN_COLUMNS, "day"))
     replaced = kept.unionByName(rd.current_rows(corrections))
     rd.write_clean(replaced, table_path, days)
     current = (rd.read_clean(spark, table_path).join(chosen, "id_house", "left_semi")

@@ -28,6 +28,15 @@ def test_merge_shuffles_rows_once(spark):
     assert {r.water_consumption for r in current.collect()} == {2.0, 3.0}
 
 
+def test_merge_has_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(rd, "TASK_ROWS", 10)
+    path = folder("merged")
+    rd.upsert_batch(spark, path, readings(spark, [(1, m, 0, 1, 1, 1) for m in range(50)]))
+    merged = rd.merge_batch(rd.read_clean(spark, path), readings(spark, [(1, m, 0, 2, 2, 9) for m in range(40)]))
+    assert merged.rdd.getNumPartitions() == 10
+    assert sorted(r.water_consumption for r in merged.collect()) == [1.0] * 10 + [2.0] * 40
+
+
 def test_parts_come_from_the_rows_written(spark):
     # Random numbers differ if the rows are computed a second time for the list of parts.
     path = folder("parts")
