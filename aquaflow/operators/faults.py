@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquaflow.functions.exact import as_double, exact, exact_lit, exact_sum
-from aquaflow.functions.timefn import epoch_micros
+from aquaflow.functions.exact import as_double, exact, exact_lit
 
 SIGNS = ["n_surges", "n_days", "drift_per_day", "drifting"]
 #: A reading is a surge above this size (m³) and this many times the median of the hour before and after.
@@ -27,26 +26,27 @@ def fault_signs(current: DataFrame) -> DataFrame:
 
     The drift is the median slope over all pairs of a meter's days, so single
     odd days don't tilt it.  Each meter's days are one array, and each reading
-    is compared with at most the readings of two hours.
+    is compared with at most the readings of two hours.  Surges and days come
+    from one pass over the rows.
     """
-    hour = 3_600_000_000
-    around = Window.partitionBy("meter_id").orderBy(epoch_micros("time_5min")).rangeBetween(-hour, hour)
-    usual = _median(F.array_sort(F.collect_list(exact("water_consumption")).over(around)))
-    cold = exact("water_consumption")
-    surges = (current.withColumn("_usual", usual).groupBy("meter_id")
-              .agg(F.count(F.when((cold > exact_lit(SURGE_SIZE)) & (cold > SURGE_TIMES * F.col("_usual")), 1)).alias("n_surges")))
-
-    day = F.unix_date(F.to_date("time_5min"))
-    both = cold.isNotNull() & exact("water_hot").isNotNull()
-    days = (current.filter(both).groupBy("meter_id", day.alias("day")).agg(exact_sum("water_consumption").alias("c"), exact_sum("water_hot").alias("h"))
-            .filter(F.col("c") > exact_lit(DAY_SIZE))
-            .select("meter_id", F.struct("day", (as_double(F.col("c") - F.col("h")) / as_double(F.col("c"))).alias("share")).alias("d")))
-    days = days.groupBy("meter_id").agg(F.array_sort(F.collect_list("d")).alias("days"))
+    cold, hot = F.col("_cold"), F.col("_hot")
+    rows = current.select("meter_id", "time_5min", F.to_date("time_5min").alias("_day"), exact("water_consumption").alias("_cold"),
+                          exact("water_hot").alias("_hot"))
+    around = F.expr("collect_list(_cold) OVER (PARTITION BY meter_id ORDER BY time_5min "
+                    "RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 HOUR FOLLOWING)")
+    # Unlike array_sort, sort_array compares plain numbers without a function call for each pair.
+    rows = rows.withColumn("_around", F.sort_array(around))
+    surge = (cold > exact_lit(SURGE_SIZE)) & (cold > SURGE_TIMES * _median(F.col("_around")))
+    both = cold.isNotNull() & hot.isNotNull()
+    days = rows.groupBy("meter_id", F.unix_date("_day").alias("day")).agg(
+        F.count(F.when(surge, 1)).alias("n_surges"), F.sum(F.when(both, cold)).alias("c"), F.sum(F.when(both, hot)).alias("h"))
+    share = F.struct("day", (as_double(F.col("c") - F.col("h")) / as_double(F.col("c"))).alias("share"))
+    days = days.groupBy("meter_id").agg(F.sum("n_surges").alias("n_surges"),
+                                        F.array_sort(F.collect_list(F.when(F.col("c") > exact_lit(DAY_SIZE), share))).alias("days"))
     slopes = F.flatten(F.transform("days", lambda a: F.transform(
         F.filter("days", lambda b: b.day > a.day), lambda b: (b.share - a.share) / (b.day - a.day))))
-    span = F.element_at("days", -1).day - F.element_at("days", 1).day
-    drift = days.select("meter_id", F.size("days").cast("bigint").alias("n_days"), span.alias("_span"),
+    span = F.array_max("days").day - F.array_min("days").day
+    return (days.select("meter_id", "n_surges", F.size("days").cast("bigint").alias("n_days"), span.alias("_span"),
                         F.when(F.size("days") >= DRIFT_DAYS, _median(F.array_sort(slopes))).alias("drift_per_day"))
-    return surges.join(drift, "meter_id", "left").select(
-        "meter_id", "n_surges", F.coalesce("n_days", F.lit(0)).alias("n_days"), "drift_per_day",
-        F.coalesce(F.abs("drift_per_day") * F.col("_span") > DRIFT_SHARE, F.lit(False)).alias("drifting"))
+            .select("meter_id", "n_surges", "n_days", "drift_per_day",
+                    F.coalesce(F.abs("drift_per_day") * F.col("_span") > DRIFT_SHARE, F.lit(False)).alias("drifting")))

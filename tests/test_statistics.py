@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 
 from aquaflow.operators import faults, incidents
+from aquaflow.operators.series import current_meter_rows
 from aquaflow.plans import commands, commands_sql, loading, monitoring
-from aquaflow.sources.tables import read_table
+from aquaflow.sources.tables import WATER_READINGS, read_table
 from tests.compare import assert_same_rows, duck_rows
+from tests.test_clean_table import shuffles
 
 DAY, STEP = dt.datetime(2026, 3, 1), dt.timedelta(minutes=5)
 
@@ -36,6 +38,15 @@ def test_meters_with_few_days_or_no_values(spark):
     assert [(r.n_surges, r.n_days, r.drift_per_day, r.drifting) for r in (found[1], found[2])] == [(0, 0, None, False), (0, 1, None, False)]
 
 
+def test_fault_signs_need_one_shuffle(spark):
+    # Made-up readings every ten minutes; an hour on both sides counts, ends included.
+    rows = [(1, DAY + 2 * k * STEP, 1.0 if k == 6 else 0.4 if 0 < k < 12 else 0.3, 0.1) for k in range(13)]
+    current = current_meter_rows(spark.createDataFrame([(5, *r, DAY) for r in rows], WATER_READINGS), ["meter_id"])
+    found = faults.fault_signs(current)
+    assert shuffles(found) == 1
+    assert found.first().n_surges == 0
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_ranges_are_within_the_stated_error(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
